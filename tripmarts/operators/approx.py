@@ -12,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import surrogate_key
+
+# Raw columns that identify a trip.
+RAW_TRIP_KEY = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "trip_distance")
 
 # Quantile sketch accuracy: the rank error is at most 1/ACCURACY of the group's rows.
 QUANTILE_ACCURACY = 10_000
@@ -41,12 +43,12 @@ def daily_duration_quantiles(fact: DataFrame) -> DataFrame:
 def distinct_trip_keys(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Row count and HyperLogLog estimate of distinct trip keys of a raw trip frame.
 
-    The key is hashed through its text form, so NULL parts compare equal.
+    The key columns are hashed to 64 bits together with their NULL flags, so
+    NULL parts compare equal and a NULL in one position never collides with
+    the same value in another.
     """
-    key = surrogate_key(
-        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
-        "trip_distance",
-    )
+    cols = [F.col(c) for c in RAW_TRIP_KEY]
+    key = F.xxhash64(*cols, *[c.isNull() for c in cols])
     return raw.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).alias("approx_trips"))
 
 

@@ -86,12 +86,16 @@ def staged_by_date(raw: DataFrame) -> DataFrame:
     """Staged trips plus ``pickup_date``, range-clustered by date and trip key.
 
     The range shuffle satisfies the per-key window, so deduplication and the
-    date layout of the written table share one exchange.
+    date layout of the written table share one exchange. The range keys are
+    the key columns except the distance: the window groups a floating-point
+    key by its normalised value, which a range on the raw value would not
+    match, and any subset of the key already keeps each trip in one task.
     """
     valid = staging.valid_trips(staging.type_trips(raw)).withColumn(
         "pickup_date", F.col("tpep_pickup_datetime").cast("date")
     )
-    clustered = valid.repartitionByRange("pickup_date", *staging.TRIP_KEY)
+    range_keys = [k for k in staging.TRIP_KEY if k != "trip_distance"]
+    clustered = valid.repartitionByRange("pickup_date", *range_keys)
     w = Window.partitionBy("pickup_date", *staging.TRIP_KEY).orderBy(*staging.trip_order())
     best = clustered.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
     return best.select(
@@ -125,12 +129,21 @@ def build_warehouse(
     zone_path: str,
     root: str,
     on_missing: str = "error",
+    keep_raw: bool = True,
 ) -> Warehouse:
-    """Load the raw tables, then stage and publish every mart under ``root``."""
+    """Load the raw tables, then stage and publish every mart under ``root``.
+
+    With ``keep_raw`` the raw trip table is stored first and staging reads it
+    back (the full load-then-transform run); without it staging reads the
+    monthly files directly and no raw copy is written.
+    """
     wh = Warehouse(spark, root)
-    load_months(spark, trip_paths, on_missing).write.mode("overwrite").parquet(wh.path("raw_trips"))
+    raw = load_months(spark, trip_paths, on_missing)
+    if keep_raw:
+        raw.write.mode("overwrite").parquet(wh.path("raw_trips"))
+        raw = wh.raw_trips()
     load_zones(spark, zone_path).write.mode("overwrite").parquet(wh.path("raw_zones"))
-    write_staged(wh.raw_trips(), wh.path("staged_trips"))
+    write_staged(raw, wh.path("staged_trips"))
     write_marts(wh)
     wh.publish_views()
     return wh
@@ -157,7 +170,7 @@ def marts_for(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = _BUILT.get(key)
     if wh is None:
         trips, zones = input_paths(data_dir)
-        wh = build_warehouse(spark, trips, zones, warehouse_root(spark, data_dir))
+        wh = build_warehouse(spark, trips, zones, warehouse_root(spark, data_dir), keep_raw=False)
         _BUILT[key] = wh
     return wh
 
