@@ -56,15 +56,17 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the frame
-    is returned unhinted and Spark plans a shuffle join.
+    Beyond the limit the frame is returned unhinted and Spark plans a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str, spread_col: str | None = None) -> None:
