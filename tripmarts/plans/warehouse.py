@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,24 +37,40 @@ ZONE_TABLE = "zone_lookup"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths and readers of the stored tables under ``root``."""
+    """Paths and readers of the stored tables under ``root``.
+
+    Each stored table is opened once and the opened frame is reused, so its
+    files are listed and its schema read once rather than by every job;
+    ``refresh`` forgets them after a table is rewritten.
+    """
 
     spark: SparkSession
     root: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def table(self, name: str) -> DataFrame:
+        """The stored table ``name``, opened on first use."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
+
+    def refresh(self, *names: str) -> None:
+        """Reopen the named tables (all when none is named) on their next use."""
+        for name in names or list(self._opened):
+            self._opened.pop(name, None)
+
     def raw_trips(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_trips"))
+        return self.table("raw_trips")
 
     def raw_zones(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_zones"))
+        return self.table("raw_zones")
 
     def staged_trips(self) -> DataFrame:
         """The staged trips view: the stored table without its layout column."""
-        stored = self.spark.read.parquet(self.path("staged_trips"))
-        return stored.select("surrogate_key", *staging.STAGED_COLUMNS)
+        return self.table("staged_trips").select("surrogate_key", *staging.STAGED_COLUMNS)
 
     def staged_zones(self) -> DataFrame:
         return staging.stage_zones(self.raw_zones())
@@ -63,13 +79,13 @@ class Warehouse:
         return marts.enrich_trips(self.staged_trips(), self.staged_zones())
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("fct_trips")).select(*marts.FACT_COLUMNS)
+        return self.table("fct_trips").select(*marts.FACT_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("dim_zones"))
+        return self.table("dim_zones")
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("agg_daily_stats")).select(*marts.DAILY_COLUMNS)
+        return self.table("agg_daily_stats").select(*marts.DAILY_COLUMNS)
 
     def publish_views(self) -> None:
         """Register the staged and enriched views and the marts under their model names."""
@@ -116,11 +132,13 @@ def write_marts(wh: Warehouse, daily_rows: int = marts.MOVING_AVERAGE_ROWS) -> N
     # The staged files are already one date each, so the fact is written by
     # date without another shuffle.
     fact.write.mode("overwrite").partitionBy("pickup_date").parquet(wh.path("fct_trips"))
+    wh.refresh("fct_trips")
     marts.zone_dimension(wh.staged_zones()).coalesce(1).write.mode("overwrite").parquet(
         wh.path("dim_zones")
     )
     daily = marts.daily_metrics(wh.fact(), daily_rows)
     daily.coalesce(1).write.mode("overwrite").parquet(wh.path("agg_daily_stats"))
+    wh.refresh("dim_zones", "agg_daily_stats")
 
 
 def build_warehouse(
@@ -141,9 +159,11 @@ def build_warehouse(
     raw = load_months(spark, trip_paths, on_missing)
     if keep_raw:
         raw.write.mode("overwrite").parquet(wh.path("raw_trips"))
+        wh.refresh("raw_trips")
         raw = wh.raw_trips()
     load_zones(spark, zone_path).write.mode("overwrite").parquet(wh.path("raw_zones"))
     write_staged(raw, wh.path("staged_trips"))
+    wh.refresh()
     write_marts(wh)
     wh.publish_views()
     return wh
