@@ -14,6 +14,7 @@ JOBS = [
     (dashboard, "dash_payment_mix"),
     (dashboard, "dash_demand_by_hour_borough"),
     (dashboard, "dash_filter_options"),
+    (dashboard, "dash_demand_matrix"),
     (dashboard, "kpi_rollup_by_borough"),
     (monitoring, "monitor_freshness"),
     (monitoring, "monitor_volume_anomaly"),
@@ -50,3 +51,21 @@ def test_matches_sql(spark, small_dir, module, name):
     job = getattr(module, name)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same_rows(job(spark, small_dir), duck(sql, small_dir))
+
+
+def test_dashboard_datasets_agree_with_single_queries(spark, small_dir):
+    rows = dashboard.dashboard_datasets(spark, small_dir).toPandas()
+    kpi = dashboard.dash_kpi(spark, small_dir).first()
+    got_kpi = rows[rows.dataset == "kpi"].set_index("metric").value
+    assert got_kpi["total_trips"] == kpi.total_trips
+    assert abs(got_kpi["total_revenue"] - kpi.total_revenue) < 1e-6 * abs(kpi.total_revenue)
+    top = {r.pickup_zone: r.total_revenue for r in dashboard.dash_top_zones(spark, small_dir).collect()}
+    got_top = dict(zip(rows[rows.dataset == "top_zones"].item, rows[rows.dataset == "top_zones"].value))
+    assert set(top) == set(got_top)
+    mix = {r.payment_method: r.total_trips for r in dashboard.dash_payment_mix(spark, small_dir).collect()}
+    got_mix = dict(zip(rows[rows.dataset == "payment_mix"].item, rows[rows.dataset == "payment_mix"].value))
+    assert mix == {k: int(v) for k, v in got_mix.items()}
+    demand = dashboard.dash_demand_by_hour_borough(spark, small_dir).toPandas()
+    assert rows[rows.dataset == "demand"].value.sum() == demand.total_trips.sum() == kpi.total_trips
+    trend = dashboard.dash_daily_trend(spark, small_dir).count()
+    assert len(rows[rows.dataset == "trend"]) == 2 * trend

@@ -149,14 +149,15 @@ def demand(filtered: DataFrame) -> DataFrame:
 
 
 def demand_matrix(demand_rows: DataFrame, boroughs: Sequence[str]) -> DataFrame:
-    """Hours by boroughs with zeros filled in; one column per listed borough."""
-    return (
-        demand_rows.groupBy("pickup_hour")
-        .pivot("pickup_borough", list(boroughs))
-        .agg(F.sum("total_trips"))
-        .fillna(0)
-        .orderBy("pickup_hour")
-    )
+    """Hours by boroughs with zeros filled in; one column per listed borough.
+
+    Listing the boroughs keeps the columns fixed and spares the extra job
+    Spark would otherwise run to find the distinct values.
+    """
+    wide = demand_rows.groupBy("pickup_hour").pivot("pickup_borough", list(boroughs)).agg(F.sum("total_trips"))
+    return wide.select(
+        "pickup_hour", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("bigint").alias(b) for b in boroughs]
+    ).orderBy("pickup_hour")
 
 
 def filter_options(dimension: DataFrame, daily: DataFrame) -> DataFrame:
