@@ -40,16 +40,42 @@ def daily_duration_quantiles(fact: DataFrame) -> DataFrame:
     return quantiles(fact, ["pickup_date"], "trip_duration_sec", [0.5, 0.95], ["p50", "p95"])
 
 
-def distinct_trip_keys(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Row count and HyperLogLog estimate of distinct trip keys of a raw trip frame.
+# Hash buckets of the bucketed distinct estimate, and the error of each bucket's sketch.
+DISTINCT_BUCKETS = 64
+BUCKET_RSD = 0.02
 
-    The key columns are hashed to 64 bits together with their NULL flags, so
-    NULL parts compare equal and a NULL in one position never collides with
-    the same value in another.
+
+def bucketed_distinct(
+    df: DataFrame, group: Sequence[str], value_hash: str, buckets: int = DISTINCT_BUCKETS, rsd: float = BUCKET_RSD
+) -> DataFrame:
+    """Estimated number of distinct non-NULL ``value_hash`` values per ``group``.
+
+    The hash space is split into ``buckets`` disjoint parts, each estimated by
+    its own small HyperLogLog sketch, and the estimates are summed: the
+    errors are independent, so the total's relative error is about
+    ``rsd / sqrt(buckets)`` while every sketch stays a few kilobytes.
+    Column: approx_distinct.
     """
+    part = F.pmod(F.col(value_hash), F.lit(buckets))
+    per_bucket = df.where(F.col(value_hash).isNotNull()).groupBy(*group, part.alias("_bucket")).agg(
+        F.approx_count_distinct(value_hash, rsd).alias("_n")
+    )
+    return per_bucket.groupBy(*group).agg(F.sum("_n").cast("bigint").alias("approx_distinct"))
+
+
+def trip_key_hash(raw: DataFrame) -> F.Column:
+    """64-bit hash of the raw trip key with its NULL flags, so NULL parts compare equal
+    and a NULL in one position never collides with the same value in another."""
     cols = [F.col(c) for c in RAW_TRIP_KEY]
-    key = F.xxhash64(*cols, *[c.isNull() for c in cols])
-    return raw.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).alias("approx_trips"))
+    return F.xxhash64(*cols, *[c.isNull() for c in cols])
+
+
+def distinct_trip_keys(raw: DataFrame) -> DataFrame:
+    """Row count and estimated number of distinct trip keys of a raw trip frame."""
+    keyed = raw.select(trip_key_hash(raw).alias("_key"), F.lit(0).alias("_all"))
+    rows = keyed.groupBy("_all").agg(F.count(F.lit(1)).alias("rows"))
+    approx = bucketed_distinct(keyed, ["_all"], "_key")
+    return rows.join(approx, "_all").select("rows", F.col("approx_distinct").alias("approx_trips"))
 
 
 def heavy_pairs(fact: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmarts.functions.columns import ACCEPTED_BOROUGHS, FIRST_ZONE_ID, LAST_ZONE_ID, is_blank
 from tripmarts.operators import staging
@@ -184,54 +185,55 @@ def zone_issues(zones: DataFrame) -> DataFrame:
     return flagged.select("LocationID", "Borough", "Zone", F.explode(issues).alias("issue"))
 
 
-def column_profile(table: str, df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def column_profile(table: str, df: DataFrame, exact: bool = True) -> DataFrame:
     """Rows, NULLs and distinct values of every column of ``df``.
 
-    Exact: one aggregation with a distinct count per column. Approximate:
-    each row is unfolded into one (column, value hash) pair per column and a
-    single HyperLogLog estimate (relative standard deviation ``rsd``) is kept
-    per column, so no value is shuffled and the sketch state stays one small
-    buffer per column and task.
+    Each row is unfolded into one (column, value) pair per column, so every
+    column is profiled by the same aggregation and nothing is expanded per
+    distinct count. Exact: values are compared by their text form (numbers
+    first normalised so -0.0 equals 0.0) and deduplicated with partial
+    aggregation. Approximate: values are hashed and counted by bucketed
+    HyperLogLog sketches, so no value is shuffled.
     """
-    if not exact:
-        return _approx_column_profile(table, df, rsd)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_dist{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"_null{i}").cast("bigint").alias("null_count"),
-            F.col(f"_dist{i}").cast("bigint").alias("distinct_count"),
-        )
-        for i, name in enumerate(df.columns)
-    ]
-    return wide.select(F.col("_rows").alias("row_count"), F.inline(F.array(*entries))).select(
-        F.lit(table).alias("source_table"), "column_name", "row_count", "null_count", "distinct_count"
-    )
+    from tripmarts.operators.approx import bucketed_distinct
 
+    def value(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        return c.cast("string") if exact else F.xxhash64(c)
 
-def _approx_column_profile(table: str, df: DataFrame, rsd: float) -> DataFrame:
     pairs = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.when(F.col(f"`{name}`").isNotNull(), F.xxhash64(F.col(f"`{name}`"))).alias("value_hash"),
+                F.when(F.col(f"`{name}`").isNotNull(), value(name)).alias("value"),
             )
             for name in df.columns
         ]
     )
     unfolded = df.select(F.inline(pairs))
-    per_column = unfolded.groupBy("column_name").agg(
+    counts = unfolded.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("value_hash").isNull()).alias("null_count"),
-        F.approx_count_distinct("value_hash", rsd).alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
     )
-    return per_column.select(
-        F.lit(table).alias("source_table"), "column_name", "row_count", "null_count", "approx_distinct"
+    if exact:
+        name = "distinct_count"
+        distinct = (
+            unfolded.where(F.col("value").isNotNull())
+            .select("column_name", "value")
+            .distinct()
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias(name))
+        )
+    else:
+        name = "approx_distinct"
+        distinct = bucketed_distinct(unfolded, ["column_name"], "value").withColumnRenamed("approx_distinct", name)
+    return counts.join(distinct, "column_name", "left").select(
+        F.lit(table).alias("source_table"),
+        "column_name",
+        "row_count",
+        "null_count",
+        F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name),
     )
 
 
