@@ -313,10 +313,29 @@ def implausible(fact: DataFrame, max_speed: float = 100.0, max_duration: float =
     )
 
 
-def duration_percentiles(fact: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of duration per pickup zone (lower discrete percentile)."""
-    return fact.groupBy("pu_location_id").agg(
-        _n().alias("trips"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration_sec)").alias("p50_duration_sec"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY trip_duration_sec)").alias("p90_duration_sec"),
-    )
+def duration_percentiles(fact: DataFrame, probabilities: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Exact median and 90th percentile of duration per pickup zone.
+
+    The percentile p is the smallest duration v with at least p of the zone's
+    trips at or below v. Trips are first counted per (zone, duration), so the
+    sorted running count runs over distinct durations only: a zone with a
+    large share of all trips adds rows only as far as it adds distinct
+    durations, and the sort spills like any other.
+    """
+    counts = fact.groupBy("pu_location_id", "trip_duration_sec").agg(F.count(F.lit(1)).alias("n"))
+    zone = Window.partitionBy("pu_location_id")
+    running = counts.select(
+        "pu_location_id",
+        "trip_duration_sec",
+        F.sum("n").over(zone.orderBy(F.asc_nulls_last("trip_duration_sec")).rowsBetween(Window.unboundedPreceding, 0))
+        .alias("running"),
+        F.sum("n").over(zone).alias("trips"),
+    )
+    names = {0.5: "p50_duration_sec", 0.9: "p90_duration_sec"}
+    picks = [
+        F.min(F.when(F.col("running") >= F.ceil(F.col("trips") * F.lit(p)), F.col("trip_duration_sec"))).alias(
+            names.get(p, f"p{int(p * 100)}_duration_sec")
+        )
+        for p in probabilities
+    ]
+    return running.groupBy("pu_location_id").agg(F.max("trips").cast("bigint").alias("trips"), *picks)

@@ -9,10 +9,11 @@ Layout under one root folder:
 - ``dim_zones``      the zone dimension
 - ``agg_daily_stats`` one row per pickup day, sorted by day
 
-The build shuffles the trips once, to deduplicate them. That shuffle is
-range-partitioned on pickup date and then the trip key, so it already groups
-each task's rows by date: the staged table and the fact are written by date
-without a second shuffle, and one heavy date is still split across tasks.
+The build deduplicates the trips with one shuffle on the trip key (after a
+per-task top-1, so a hot trip key is collapsed before it moves), then lays
+the surviving rows out by pickup date with one range shuffle, so one heavy
+date is split across tasks. The fact is derived from the staged files date
+by date and written without another shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, staging
@@ -99,26 +100,16 @@ class Warehouse:
 
 
 def staged_by_date(raw: DataFrame) -> DataFrame:
-    """Staged trips plus ``pickup_date``, range-clustered by date and trip key.
+    """Staged trips plus ``pickup_date``, range-partitioned by date and surrogate key.
 
-    The range shuffle satisfies the per-key window, so deduplication and the
-    date layout of the written table share one exchange. The range keys are
-    the key columns except the distance: the window groups a floating-point
-    key by its normalised value, which a range on the raw value would not
-    match, and any subset of the key already keeps each trip in one task.
+    Deduplication shuffles on the trip key after keeping the best row per key
+    inside every map task, so even a trip reported millions of times sends at
+    most one row per task. A range shuffle of the surviving rows then lays
+    them out by date for the write: each task writes a few neighbouring
+    dates, and a heavy date is split over several tasks by the key.
     """
-    valid = staging.valid_trips(staging.type_trips(raw)).withColumn(
-        "pickup_date", F.col("tpep_pickup_datetime").cast("date")
-    )
-    range_keys = [k for k in staging.TRIP_KEY if k != "trip_distance"]
-    clustered = valid.repartitionByRange("pickup_date", *range_keys)
-    w = Window.partitionBy("pickup_date", *staging.TRIP_KEY).orderBy(*staging.trip_order())
-    best = clustered.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
-    return best.select(
-        staging.surrogate_key_column().alias("surrogate_key"),
-        *staging.STAGED_COLUMNS,
-        "pickup_date",
-    )
+    staged = staging.stage_trips(raw).withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date"))
+    return staged.repartitionByRange("pickup_date", "surrogate_key")
 
 
 def write_staged(raw: DataFrame, path: str) -> None:
