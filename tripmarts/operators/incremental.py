@@ -102,7 +102,14 @@ class TripStore:
     def upsert(self, delivered: DataFrame) -> list[dt.date]:
         """Merge staged rows into the store; rewrite only dates where a delivered row won."""
         ensure_checkpoint_dir(self.spark)
-        delivered = delivered.checkpoint()
+        # Used twice below; kept in memory, and recomputed from the delivery's files if an executor is lost.
+        delivered = delivered.persist()
+        try:
+            return self._upsert(delivered)
+        finally:
+            delivered.unpersist()
+
+    def _upsert(self, delivered: DataFrame) -> list[dt.date]:
         touched = [r.pickup_date for r in delivered.select("pickup_date").distinct().collect()]
         if not touched:
             return []
@@ -111,6 +118,7 @@ class TripStore:
             stored = delivered.limit(0)
         else:
             stored = stored.where(F.col("pickup_date").isin(touched)).select(*delivered.columns)
+        # Checkpointed: the merge reads the very date folders it is about to replace.
         merged = merge_lowest(stored, delivered).checkpoint()
         changed = [r.pickup_date for r in merged.where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()]
         if not changed:
@@ -126,7 +134,8 @@ class TripStore:
         staged = self.staged().where(F.col("pickup_date").isin(dates)).select("surrogate_key", *staging.STAGED_COLUMNS)
         zones = staging.stage_zones(load_zones(self.spark, self.zones_path))
         fact = marts.fact_trips(marts.enrich_trips(staged, zones))
-        _replace_dates(fact.checkpoint(), self.path("fct_trips"))
+        # Computed from the staged table, not from the fact, so it can be written straight back.
+        _replace_dates(fact, self.path("fct_trips"))
 
     def _refresh_daily(self, dates: list[dt.date]) -> None:
         """Recompute the changed days from the fact, keep the others, redo the moving average."""
