@@ -171,13 +171,16 @@ _BUILT: dict[tuple[str, str], Warehouse] = {}
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Root folder of the marts built from ``data_dir`` by this application."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/tripmarts-marts/{app}/{digest}"
+    return f"{shared_dir(spark)}/tripmarts-marts/{_application(spark)}/{digest}"
+
+
+def _application(spark: SparkSession) -> str:
+    return spark.conf.get("spark.app.id", None) or "default"
 
 
 def marts_for(spark: SparkSession, data_dir: str) -> Warehouse:
     """The marts of ``data_dir``, built on first use in this application and then reused."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (_application(spark), data_dir.rstrip("/"))
     wh = _BUILT.get(key)
     if wh is None:
         trips, zones = input_paths(data_dir)
@@ -188,4 +191,4 @@ def marts_for(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def forget_marts(spark: SparkSession, data_dir: str) -> None:
     """Drop the memo of built marts, so the next use rebuilds them."""
-    _BUILT.pop((spark.sparkContext.applicationId, data_dir.rstrip("/")), None)
+    _BUILT.pop((_application(spark), data_dir.rstrip("/")), None)

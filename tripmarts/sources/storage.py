@@ -36,8 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by registering the shared folder."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint()`` usable by registering the shared folder.
+
+    A remote (Spark Connect) session has no local context; its server uses
+    its own ``spark.checkpoint.dir``.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
 
