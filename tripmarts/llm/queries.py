@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.llm import bpe, language_id, license_scan, line_dedup, mixture, quality_model, quality_rules, top_k, toxicity
+from tripmarts.llm import bpe, jaccard_join, language_id, license_scan, line_dedup, mixture, quality_model, quality_rules, top_k, toxicity
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -91,6 +91,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share at least nine tenths of their three-word shingles, directly or through others?"""
+    return jaccard_join.near_duplicate_groups(read(spark, folder, "documents"), width=3, percent=90)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document toxic? Labels of one part in five are held out."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
