@@ -140,20 +140,40 @@ def _alike(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _pair_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the classes that share elements few others have."""
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs u, v of classes that share enough prefix elements, and how many."""
     left, right = entries.alias("l"), entries.alias("r")
-    pairs = (
+    return (
         left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.doc") < F.col("r.doc")))
         .filter(100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
         .groupBy(F.col("l.doc").alias("u"), F.col("r.doc").alias("v"))
         .agg(F.count("*").alias("shared"), F.min(F.least("l.need", "r.need")).alias("need"))
         .filter("shared >= need")
+        .select("u", "v", "shared")
     )
-    of_u = sets.select(F.col("doc").alias("u"), F.col("elements").alias("x"))
-    of_v = sets.select(F.col("doc").alias("v"), F.col("elements").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return pairs.select("u", "v").join(of_u, "u").join(of_v, "v").filter(_alike(common, F.size("x"), F.size("y"), percent)).select("u", "v")
+
+
+def _pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the classes of the candidate pairs as all their links would.
+
+    Each class first meets the one it shares most with. Pairs that this has brought
+    into one component need no comparison any more.
+    """
+
+    def verified(some: DataFrame) -> DataFrame:
+        of_u = sets.select(F.col("doc").alias("u"), F.col("elements").alias("x"))
+        of_v = sets.select(F.col("doc").alias("v"), F.col("elements").alias("y"))
+        common = F.size(F.array_intersect("x", "y"))
+        alike = _alike(common, F.size("x"), F.size("y"), percent)
+        return stored(some.select("u", "v").join(of_u, "u").join(of_v, "v").filter(alike).select("u", "v"))
+
+    closest = pairs.groupBy("v").agg(F.max(F.struct("shared", "u")).alias("best")).select("best.u", "v")
+    links = verified(closest)
+    merged = connected_components(links)
+    for end in ("u", "v"):
+        own = merged.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+        pairs = pairs.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
+    return links.unionByName(verified(pairs.filter("u_in != v_in")))
 
 
 def _hub_members(entries: DataFrame) -> DataFrame:
@@ -211,10 +231,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     lists = entries.groupBy("token").agg(F.count("*").alias("classes"))
     sized = stored(entries.join(lists, "token").filter("classes > 1"))
     members = stored(_hub_members(sized.filter(F.col("classes") > PAIRWISE_LIMIT)))
-    sets = stored(_sets(docs, sized.select("doc").distinct(), width))
-
-    few = sized.filter(F.col("classes") <= PAIRWISE_LIMIT)
-    links = _pair_links(few, sets, percent).unionByName(_hub_links(members, sets, percent))
+    pairs = stored(_candidates(sized.filter(F.col("classes") <= PAIRWISE_LIMIT), percent))
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc")).unionByName(members.select("doc")).distinct()
+    sets = stored(_sets(docs, stored(wanted), width))
+    links = _pair_links(pairs, sets, percent).unionByName(_hub_links(members, sets, percent))
     merged = connected_components(links)
     groups = classes.join(merged, F.col("doc") == F.col("node"), "left").select(
         "n", "a", "b", F.coalesce("component", "doc").alias("component_id")
