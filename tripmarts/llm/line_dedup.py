@@ -16,12 +16,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmarts.llm.text import stored
 
 #: Lines with fewer words are never removed.
 MIN_WORDS = 8
-SPANS = "array<struct<start: int, length: int>>"
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())]))
 
 
 def line_digest(line: Column) -> Column:
@@ -82,7 +83,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(f"text string, spans {SPANS}")
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("spans", SPANS)]))
 def _without_lines(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
     """Each text without the lines in ``cuts``, and where they were; null where there is nothing to cut."""
     out = []
