@@ -14,7 +14,6 @@ JOBS = [
     (dashboard, "dash_payment_mix"),
     (dashboard, "dash_demand_by_hour_borough"),
     (dashboard, "dash_filter_options"),
-    (dashboard, "dash_demand_matrix"),
     (dashboard, "kpi_rollup_by_borough"),
     (monitoring, "monitor_freshness"),
     (monitoring, "monitor_volume_anomaly"),
@@ -69,3 +68,11 @@ def test_dashboard_datasets_agree_with_single_queries(spark, small_dir):
     assert rows[rows.dataset == "demand"].value.sum() == demand.total_trips.sum() == kpi.total_trips
     trend = dashboard.dash_daily_trend(spark, small_dir).count()
     assert len(rows[rows.dataset == "trend"]) == 2 * trend
+
+
+def test_demand_matrix_counts_every_filtered_trip(spark, small_dir):
+    for flt in (dashboard.TripFilter(), dashboard.TripFilter(payments=("Cash",))):
+        matrix = dashboard.dash_demand_matrix(spark, small_dir, flt).toPandas()
+        assert {"Queens", "Bronx"} <= set(matrix.columns)
+        demand = dashboard.dash_demand_by_hour_borough(spark, small_dir, flt).toPandas()
+        assert matrix.drop(columns="pickup_hour").to_numpy().sum() == demand.total_trips.sum()

@@ -35,13 +35,23 @@ def test_any_order_and_reruns(spark, small_dir, expected):
     assert store.load(trips[1]) == []
 
 
-def test_restart_after_partial_run(spark, small_dir, expected):
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@pytest.mark.parametrize("step", ["_prepare", "_refresh_fact", "_refresh_daily"])
+def test_restart_after_a_stop(spark, small_dir, expected, monkeypatch, step):
     trips, zones = input_paths(small_dir)
     store = TripStore(spark, fresh_dir(spark, "restart"), zones)
     store.load(trips[0])
-    # Stop half way through February: staged rows merged, nothing else recorded.
-    feb = stage_delivery(conform(spark.read.parquet(trips[1]), RAW_TRIP_SCHEMA))
-    store.upsert(feb)
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TripStore, step, stop)
+        with pytest.raises(Stopped):
+            store.load(trips[1])
     for path in trips[1:]:
         store.load(path)
     assert_same_rows(store.fact(), expected[0])

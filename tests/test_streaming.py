@@ -47,3 +47,23 @@ def test_late_rows_are_dropped(spark, small_dir):
     everything = duck(streams.STREAMING_HOURLY_ZONE_COUNTS_SQL, small_dir)
     assert 0 < got.trips.sum() < everything.trips.sum()
     assert not got.duplicated(["pu_location_id", "hour_start"]).any()
+
+
+def test_months_as_folders_of_part_files(spark, small_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for month in ("trips_2023_01", "trips_2023_02", "trips_2023_03"):
+        spark.read.parquet(os.path.join(small_dir, f"{month}.parquet")).repartition(3).write.parquet(f"{landing}/{month}.parquet")
+    jobs.ingest(spark, landing, root).awaitTermination()
+    assert_same_rows(jobs.raw_rows(spark, root), duck(streams.STREAMING_RAW_INGEST_SQL, small_dir))
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day doesn't exist in the session's time zone.
+        when = spark.sql("SELECT TIMESTAMP_NTZ '2023-03-12 02:30:00' AS t").select(jobs.clock_hour("t").cast("string"))
+        assert when.first()[0] == "2023-03-12 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

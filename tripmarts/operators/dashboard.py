@@ -149,15 +149,18 @@ def demand(filtered: DataFrame) -> DataFrame:
 
 
 def demand_matrix(demand_rows: DataFrame, boroughs: Sequence[str]) -> DataFrame:
-    """Hours by boroughs with zeros filled in; one column per listed borough.
+    """Hours by boroughs with zeros filled in.
 
-    Listing the boroughs keeps the columns fixed and spares the extra job
-    Spark would otherwise run to find the distinct values.
+    Spellings of a borough that differ in case or outer blanks share a column, as
+    columns can't be told apart by case. Every trip of a listed borough is counted.
     """
-    wide = demand_rows.groupBy("pickup_hour").pivot("pickup_borough", list(boroughs)).agg(F.sum("total_trips"))
-    return wide.select(
-        "pickup_hour", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("bigint").alias(b) for b in boroughs]
-    ).orderBy("pickup_hour")
+    columns = {b.strip(" ").lower(): b.strip(" ") for b in sorted(boroughs, reverse=True)}
+    borough = F.lower(F.trim("pickup_borough"))
+    cells = [
+        F.coalesce(F.sum(F.when(borough == key, F.col("total_trips"))), F.lit(0)).cast("bigint").alias(name)
+        for key, name in sorted(columns.items())
+    ]
+    return demand_rows.groupBy("pickup_hour").agg(*cells).orderBy("pickup_hour")
 
 
 def filter_options(dimension: DataFrame, daily: DataFrame) -> DataFrame:

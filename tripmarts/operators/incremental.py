@@ -7,8 +7,13 @@ total per trip key, and replaces only the dates where a delivered row won;
 the fact is recomputed for the same dates and the daily mart for the same
 days. Keeping the lowest is idempotent and order-free, so repeating a
 delivery, delivering months in any order, or re-running a step that stopped
-half way all end in the same tables. A small load log records finished
-deliveries, so a rerun of a logged one is skipped outright.
+half way all end in the same tables.
+
+Before any stored date is replaced, the merged rows of the touched dates are
+written in full to a pending folder. A rerun after a stop at any point takes
+them from there and repeats the replacements, so neither earlier months nor the
+delivery can be lost. A load log records finished deliveries, so a rerun of a
+logged one is skipped outright.
 """
 
 from __future__ import annotations
@@ -63,8 +68,11 @@ class TripStore:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # A folder without files is what a stop during its first or full replacement leaves.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def staged(self) -> DataFrame | None:
         return self._read("staged_trips")
@@ -93,33 +101,39 @@ class TripStore:
             log.info("delivery %s already loaded; nothing to do", delivery)
             return []
         raw = conform(self.spark.read.parquet(path), RAW_TRIP_SCHEMA)
-        changed = self.upsert(stage_delivery(raw))
+        changed = self.upsert(stage_delivery(raw), delivery)
         self.spark.createDataFrame([(delivery, path)], "delivery string, path string").write.mode(
             "append"
         ).parquet(self.path("load_log"))
         return changed
 
-    def upsert(self, delivered: DataFrame) -> list[dt.date]:
-        """Merge staged rows into the store; rewrite only dates where a delivered row won."""
+    def upsert(self, delivered: DataFrame, delivery: str) -> list[dt.date]:
+        """Merge staged rows into the store; rewrite only dates where a delivered row won.
+
+        ``delivery`` names the rows; a repeated call with a name resumes that delivery.
+        """
         ensure_checkpoint_dir(self.spark)
+        if self._read(f"pending_done/{delivery}") is None:
+            self._prepare(delivered, delivery)
+        return self._apply(self._read(f"pending/{delivery}"))
+
+    def _prepare(self, delivered: DataFrame, delivery: str) -> None:
+        """Write the merged rows of every date the delivery touches, then mark them complete."""
         # Used twice below; kept in memory, and recomputed from the delivery's files if an executor is lost.
         delivered = delivered.persist()
         try:
-            return self._upsert(delivered)
+            touched = [r.pickup_date for r in delivered.select("pickup_date").distinct().collect()]
+            stored = self.staged()
+            if stored is None:
+                stored = delivered.limit(0)
+            else:
+                stored = stored.where(F.col("pickup_date").isin(touched)).select(*delivered.columns)
+            merge_lowest(stored, delivered).write.mode("overwrite").parquet(self.path(f"pending/{delivery}"))
         finally:
             delivered.unpersist()
+        self.spark.range(1).write.mode("overwrite").parquet(self.path(f"pending_done/{delivery}"))
 
-    def _upsert(self, delivered: DataFrame) -> list[dt.date]:
-        touched = [r.pickup_date for r in delivered.select("pickup_date").distinct().collect()]
-        if not touched:
-            return []
-        stored = self.staged()
-        if stored is None:
-            stored = delivered.limit(0)
-        else:
-            stored = stored.where(F.col("pickup_date").isin(touched)).select(*delivered.columns)
-        # Checkpointed: the merge reads the very date folders it is about to replace.
-        merged = merge_lowest(stored, delivered).checkpoint()
+    def _apply(self, merged: DataFrame) -> list[dt.date]:
         changed = [r.pickup_date for r in merged.where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()]
         if not changed:
             return []
@@ -138,10 +152,15 @@ class TripStore:
         _replace_dates(fact, self.path("fct_trips"))
 
     def _refresh_daily(self, dates: list[dt.date]) -> None:
-        """Recompute the changed days from the fact, keep the others, redo the moving average."""
-        fresh = marts.daily_totals(self.fact().where(F.col("pickup_date").isin(dates)))
+        """Recompute the changed days from the fact, keep the others, redo the moving average.
+
+        Without a stored mart all days are computed.
+        """
         old = self.daily()
-        if old is not None:
+        if old is None:
+            fresh = marts.daily_totals(self.fact())
+        else:
+            fresh = marts.daily_totals(self.fact().where(F.col("pickup_date").isin(dates)))
             kept = old.where(~F.col("day").isin(dates)).select("day", "trips", "revenue", "avg_fare", "avg_tip")
             fresh = kept.unionByName(fresh)
         daily = marts.with_moving_average(fresh).orderBy("day").checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import ACCEPTED_BOROUGHS, payment_method, pickup_hour, zone_label
+from tripmarts.functions.columns import payment_method, pickup_hour, zone_label
 from tripmarts.operators import dashboard
 from tripmarts.operators.dashboard import TripFilter
 from tripmarts.plans.marts import MARTS_CTE
@@ -73,20 +73,6 @@ FROM filtered GROUP BY ROLLUP (d_borough)
 """
 
 
-DASH_DEMAND_MATRIX_SQL = FILTERED_CTE + """
-, demand AS (
-    SELECT CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, d_borough AS pickup_borough, count(*) AS n
-    FROM filtered GROUP BY 1, 2
-)
-SELECT pickup_hour,
-""" + ",\n".join(
-    f"       CAST(sum(CASE WHEN pickup_borough = '{b}' THEN n ELSE 0 END) AS BIGINT) AS \"{b}\""
-    for b in ACCEPTED_BOROUGHS
-) + """
-FROM demand GROUP BY pickup_hour ORDER BY pickup_hour
-"""
-
-
 def _filtered(spark: SparkSession, data_dir: str, flt: TripFilter) -> DataFrame:
     wh = marts_for(spark, data_dir)
     return dashboard.filtered_trips(wh.fact(), wh.dimension(), flt)
@@ -120,8 +106,9 @@ def dash_demand_by_hour_borough(
 
 
 def dash_demand_matrix(spark: SparkSession, data_dir: str, flt: TripFilter = TripFilter()) -> DataFrame:
-    """Hour-by-borough trip counts with zeros filled in, one column per accepted borough name."""
-    return dashboard.demand_matrix(dashboard.demand(_filtered(spark, data_dir, flt)), ACCEPTED_BOROUGHS)
+    """Hour-by-borough trip counts with zeros filled in, one column per borough of the dimension."""
+    boroughs = sorted(r.borough for r in marts_for(spark, data_dir).dimension().select("borough").distinct().collect())
+    return dashboard.demand_matrix(dashboard.demand(_filtered(spark, data_dir, flt)), boroughs)
 
 
 def dash_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tripmarts.plans.marts import MARTS_CTE
 from tripmarts.plans.warehouse import marts_for
 
 # Zones reachable from each other through trips in either direction (transitive closure).
-ZONE_CONNECTED_COMPONENTS_SQL = MARTS_CTE.replace("WITH raw AS", "WITH RECURSIVE raw AS", 1) + """
+ZONE_CONNECTED_COMPONENTS_SQL = MARTS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
 , links AS (
     SELECT pu_location_id AS a, do_location_id AS b FROM fct_trips
     UNION SELECT do_location_id, pu_location_id FROM fct_trips

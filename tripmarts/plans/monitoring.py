@@ -52,8 +52,18 @@ FROM volume v WHERE v.day IS NOT NULL
 
 
 def monitor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest day of the daily mart and 'ok', or NULL and 'empty'."""
-    return monitors.freshness(marts_for(spark, data_dir).daily())
+    """Latest day of the daily mart and 'ok'; raises ``StaleMart`` when the mart is empty."""
+    return freshness_of(marts_for(spark, data_dir).daily())
+
+
+def freshness_of(daily: DataFrame) -> DataFrame:
+    """The freshness row of a daily mart, logged; raises ``StaleMart`` when the mart is empty."""
+    report = monitors.freshness(daily)
+    row = report.first()
+    log.info("freshness: latest day %s, status %s", row.latest_day, row.status)
+    if row.status == "empty":
+        raise monitors.StaleMart("the daily mart has no rows")
+    return report
 
 
 def monitor_volume_anomaly(

@@ -17,9 +17,13 @@ ZONE_LOOKUP_SCHEMA = T.StructType(
 
 
 def load_zones(spark: SparkSession, path: str) -> DataFrame:
-    """Read the zone lookup unchanged, from Parquet or from a CSV file with a header."""
+    """Read the zone lookup unchanged, from Parquet or from a CSV file with a header.
+
+    A CSV value that doesn't fit its column's type, such as an id that isn't a whole
+    number, fails the read.
+    """
     if path.lower().endswith(".csv"):
-        return spark.read.csv(path, header=True, schema=ZONE_LOOKUP_SCHEMA)
+        return spark.read.csv(path, header=True, schema=ZONE_LOOKUP_SCHEMA, mode="FAILFAST")
     return spark.read.parquet(path)
 
 

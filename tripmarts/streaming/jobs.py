@@ -18,7 +18,7 @@ file is applied twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +34,8 @@ def ingest(spark: SparkSession, folder: str, root: str, **kw) -> StreamingQuery:
     """Append each arriving file's conformed rows (with ``source_table``) to ``root``/raw_trips."""
     table = f"{root}/raw_trips"
 
-    def action(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, table, batch_id)
+    def action(rows: DataFrame, key: str) -> None:
+        write_batch(rows, table, key)
 
     return run_on_arrivals(spark, folder, f"{root}/_checkpoints/ingest", action, **kw)
 
@@ -50,8 +50,8 @@ def quarantine(spark: SparkSession, folder: str, root: str, **kw) -> StreamingQu
     """Route rows that break a staging rule, with their file and first broken rule, to a quarantine."""
     table = f"{root}/quarantine"
 
-    def action(rows: DataFrame, batch_id: int) -> None:
-        write_batch(audits.rejected_rows(rows), table, batch_id)
+    def action(rows: DataFrame, key: str) -> None:
+        write_batch(audits.rejected_rows(rows), table, key)
 
     return run_on_arrivals(spark, folder, f"{root}/_checkpoints/quarantine", action, **kw)
 
@@ -61,19 +61,23 @@ def _valid_rows(rows: DataFrame) -> DataFrame:
     return staging.valid_trips(typed)
 
 
+def clock_hour(when: str) -> Column:
+    """The start of the hour, from date and hour alone, as the wall clock knows no time zone."""
+    midnight = F.to_date(when).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(when))
+
+
 def hourly_counts(valid: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and clock hour of valid typed rows."""
-    return valid.groupBy(
-        "pu_location_id", F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("hour_start")
-    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    return valid.groupBy("pu_location_id", clock_hour("tpep_pickup_datetime").alias("hour_start")).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
 
 
 def hourly_zone_counts(spark: SparkSession, folder: str, root: str, **kw) -> StreamingQuery:
     """Per batch, hourly zone counts of rows that pass staging's rules (repeats counted)."""
     table = f"{root}/hourly_zone_partials"
 
-    def action(rows: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_counts(_valid_rows(rows)), table, batch_id)
+    def action(rows: DataFrame, key: str) -> None:
+        write_batch(hourly_counts(_valid_rows(rows)), table, key)
 
     return run_on_arrivals(spark, folder, f"{root}/_checkpoints/hourly", action, **kw)
 
@@ -93,10 +97,10 @@ def staged_upkeep(spark: SparkSession, folder: str, root: str, zones_path: str,
     store = TripStore(spark, f"{root}/store", zones_path)
     changes = f"{root}/daily_changes"
 
-    def action(rows: DataFrame, batch_id: int) -> None:
-        changed = store.upsert(stage_delivery(rows.drop(SOURCE)))
+    def action(rows: DataFrame, key: str) -> None:
+        changed = store.upsert(stage_delivery(rows.drop(SOURCE)), key)
         days = spark.createDataFrame([(d,) for d in changed], "day date")
-        write_batch(days, changes, batch_id)
+        write_batch(days, changes, key)
 
     return run_on_arrivals(spark, folder, f"{root}/_checkpoints/staged", action, **kw)
 
@@ -134,7 +138,7 @@ def volume_monitor(
         old = read_batches(spark, table)
         if old is not None:
             fresh = old.join(affected, "day", "left_anti").unionByName(fresh)
-        write_batch(fresh.checkpoint(), table, 0)
+        write_batch(fresh.checkpoint(), table, "all")
 
     writer = changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/_checkpoints/volume")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -153,7 +157,8 @@ def late_row_drop(
 
     The watermark trails the newest pickup seen by ``lateness``; an hour's
     counts are emitted once the watermark passes its end, and rows arriving
-    for an hour already behind the watermark are dropped. Reads the raw
+    for an hour already behind the watermark are dropped. Rows dated after the
+    month of their delivery are left out and don't move the watermark. Reads the raw
     table of ``ingest`` as a stream.
     """
     schema = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField(SOURCE, T.StringType())])
@@ -163,7 +168,10 @@ def late_row_drop(
         .option("maxFilesPerTrigger", 1)
         .parquet(f"{root}/raw_trips")
     )
-    valid = _valid_rows(rows).withColumn("event_time", F.col("tpep_pickup_datetime").cast("timestamp"))
+    # A clock error dated after its delivery's month would move the watermark past a whole month.
+    month = F.to_date(F.regexp_extract(SOURCE, r"(\d{4}_\d{2})$", 1), "yyyy_MM")
+    in_time = rows.filter(F.to_date("tpep_pickup_datetime") < F.add_months(month, 1))
+    valid = _valid_rows(in_time).withColumn("event_time", F.col("tpep_pickup_datetime").cast("timestamp"))
     counts = (
         valid.withWatermark("event_time", lateness)
         .groupBy("pu_location_id", F.window("event_time", "1 hour"))
@@ -178,7 +186,7 @@ def late_row_drop(
     table = f"{root}/hourly_zone_final"
 
     def on_batch(done: DataFrame, batch_id: int) -> None:
-        write_batch(done, table, batch_id)
+        write_batch(done, table, f"{batch_id:06d}")
 
     writer = counts.writeStream.outputMode("append").foreachBatch(on_batch).option(
         "checkpointLocation", f"{root}/_checkpoints/late"
