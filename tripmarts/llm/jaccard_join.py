@@ -24,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,11 @@ from tripmarts.llm.hashing import mix, shingle_sets
 from tripmarts.llm.text import stored
 from tripmarts.sources.storage import bounded_broadcast
 
-SKETCH_BITS = 18
-SKETCH_PARTS = 16
+#: Counters of the sketch as a power of two. With too few, chance hides which elements are frequent.
+SKETCH_BITS = 22
+SKETCH_PARTS = 64
+#: Tasks' counts are added up within so many blocks of tasks first.
+SKETCH_BLOCKS = 1024
 #: Longest extension of a prefix, and what verifying a candidate costs in prefix entries.
 MAX_SHARED = 8
 VERIFY_COST = 20.0
@@ -46,11 +51,19 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(counts.astype(np.int64).tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.int64)
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """Per document its set's size and two digests; per task the counts of its elements by hash (doc_id null)."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n", "a", "b", "part", "counts"]
+        names = ["doc_id", "n", "a", "b", "part", "block", "counts"]
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             sets = list(shingle_sets(batch["text"], width))
@@ -60,27 +73,35 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int32()), _long(digests[:, 0].copy()),
-                 _long(digests[:, 1].copy()), none.cast(pa.int32()), none.cast(pa.binary())], names)
-        parts = [part.astype(np.int32).tobytes() for part in np.split(counts, SKETCH_PARTS)]
+                 _long(digests[:, 1].copy()), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())], names)
+        parts = [_packed(part) for part in np.split(counts, SKETCH_PARTS)]
         nulls = pa.nulls(SKETCH_PARTS)
+        block = TaskContext.get().partitionId() % SKETCH_BLOCKS
         yield pa.RecordBatch.from_arrays(
             [nulls.cast(pa.int64()), nulls.cast(pa.int32()), nulls.cast(pa.int64()), nulls.cast(pa.int64()),
-             pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
+             pa.array(range(SKETCH_PARTS), pa.int32()), pa.array([block] * SKETCH_PARTS, pa.int32()), pa.array(parts, pa.binary())],
+            names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(summarise, "doc_id long, n int, a long, b long, part int, counts binary")
+    return rows.mapInArrow(summarise, "doc_id long, n int, a long, b long, part int, block int, counts binary")
 
 
 def _sketch(summaries: DataFrame) -> np.ndarray:
     """Counts of all elements by hash, added up part by part; its size is fixed."""
 
     def add(key: tuple, rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int32).astype(np.int64) for x in rows["counts"])
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
-
-    parts = summaries.filter("part is not null").select("part", "counts").groupBy("part").applyInArrow(add, "part int, counts binary")
-    found = sorted((row["part"], bytes(row["counts"])) for row in parts.collect())
-    return np.frombuffer(b"".join(x for _, x in found), np.int64) if found else np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros((1 << SKETCH_BITS) // SKETCH_PARTS, np.int64)
+        for packed in rows["counts"]:
+            total += _unpacked(packed.as_py())
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([_packed(total)], pa.binary())})
+
+    blocks = summaries.filter("part is not null").select("part", "block", "counts")
+    for keys in (["part", "block"], ["part"]):
+        blocks = blocks.groupBy(*keys).applyInArrow(add, "part int, counts binary")
+    counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS), np.int32)
+    for row in blocks.collect():
+        counts[row["part"]] = np.minimum(_unpacked(bytes(row["counts"])), np.iinfo(np.int32).max)
+    return counts.reshape(-1)
 
 
 def _prefix(elements: np.ndarray, counts: np.ndarray, floor: float, percent: int) -> tuple[np.ndarray, int]:
