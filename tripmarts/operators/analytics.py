@@ -38,8 +38,8 @@ def top_routes(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` zone pairs with the most trips, with the zone names their rows carry."""
     pairs = fact.groupBy("pu_location_id", "do_location_id").agg(
         _n().alias("trips"),
-        F.first("pu_zone", ignorenulls=True).alias("pu_zone"),
-        F.first("do_zone", ignorenulls=True).alias("do_zone"),
+        F.min("pu_zone").alias("pu_zone"),
+        F.min("do_zone").alias("do_zone"),
     )
     return (
         pairs.orderBy(F.desc("trips"), "pu_location_id", "do_location_id")

@@ -64,7 +64,7 @@ def pagerank(
     by only the damping factor per step, so the remaining error is about
     d^block / (1 - d^block) times the last block's change. The number of steps
     depends on the zone graph, not on the number of trips.
-    Columns: location_id, rank.
+    Raises if ``max_iter`` steps don't suffice. Columns: location_id, rank.
     """
     spark = fact.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,7 +106,7 @@ def pagerank(
         nodes.limit(1).select(sink.alias("id"), F.lit(0.0).alias("x"))
     )
     x = start.checkpoint()
-    done = 0
+    done, moved = 0, None
     while done < max_iter:
         nxt = x
         for _ in range(block):
@@ -123,6 +123,8 @@ def pagerank(
         log.debug("pagerank after %d steps: change %s", done, moved)
         if moved is None or moved <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {moved} after {done} steps")
     real = x.where(F.col("id") != sink)
     total = F.sum("x").over(Window.partitionBy())
     return real.select(F.col("id").cast("int").alias("location_id"), (F.col("x") / total).alias("rank"))
@@ -132,7 +134,8 @@ def connected_components(fact: DataFrame, max_iter: int = 1000, block: int = 5)
     """Label every zone with the smallest zone id of its connected component (edges undirected).
 
     Min-label propagation: each step a node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    itself and its neighbours, until no label changes. Raises if ``max_iter``
+    steps don't suffice.
     """
     spark = fact.sparkSession
     ensure_checkpoint_dir(spark)
@@ -152,7 +155,7 @@ def connected_components(fact: DataFrame, max_iter: int = 1000, block: int = 5)
         )
 
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    done = 0
+    done, changed = 0, None
     while done < max_iter:
         prev = labels
         for _ in range(block):
@@ -163,4 +166,6 @@ def connected_components(fact: DataFrame, max_iter: int = 1000, block: int = 5)
         log.debug("components after %d steps: %d labels changed", done, changed)
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"{changed} labels still change after {done} steps")
     return labels.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("component"))

@@ -10,6 +10,7 @@ from tripmarts.operators import dashboard
 from tripmarts.operators.dashboard import TripFilter
 from tripmarts.plans.marts import MARTS_CTE
 from tripmarts.plans.warehouse import marts_for
+from tripmarts.sources.storage import ensure_checkpoint_dir
 
 # Fact trips joined to the dimension under the default dashboard filter.
 FILTERED_CTE = MARTS_CTE + """
@@ -127,8 +128,10 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, flt: TripFilter = Tri
 
     Columns: dataset, item, pickup_hour, metric, value. The headline figures,
     top zones, payment mix and hour-by-borough counts come from a single scan
-    of the filtered fact grouped by grouping sets; the trend comes from the
-    daily mart. Top zones keep the ten best positive revenues.
+    of the filtered fact: it is aggregated to one cell per zone label, payment
+    label, hour and borough, and these few cells are stored and summed up for
+    each dataset. The trend comes from the daily mart. Top zones keep the ten
+    best positive revenues.
     """
     wh = marts_for(spark, data_dir)
     filtered = dashboard.filtered_trips(wh.fact(), wh.dimension(), flt)
@@ -139,17 +142,26 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, flt: TripFilter = Tri
         F.col("d_borough").alias("pickup_borough"),
         "passenger_count", "trip_distance", "total_amount", "surrogate_key",
     )
-    sets = keyed.groupingSets(
-        [["pickup_zone"], ["payment_method"], ["pickup_hour", "pickup_borough"], []],
-        "pickup_zone", "payment_method", "pickup_hour", "pickup_borough",
-    ).agg(
-        F.grouping_id().alias("_set"),
+    ensure_checkpoint_dir(spark)
+    cells = keyed.groupBy("pickup_zone", "payment_method", "pickup_hour", "pickup_borough").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("surrogate_key").alias("keyed_rows"),
-        F.sum("passenger_count").cast("double").alias("passengers"),
+        F.count("total_amount").alias("totals"),
+        F.sum("passenger_count").alias("passengers"),
         F.sum("trip_distance").alias("distance"),
         F.sum("total_amount").alias("revenue"),
-        F.avg("total_amount").alias("mean_total"),
+    ).checkpoint()
+    sets = cells.groupingSets(
+        [["pickup_zone"], ["payment_method"], ["pickup_hour", "pickup_borough"], []],
+        "pickup_zone", "payment_method", "pickup_hour", "pickup_borough",
+    ).agg(
+        F.grouping_id().alias("_set"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("keyed_rows"), F.lit(0)).alias("keyed_rows"),
+        F.sum("passengers").cast("double").alias("passengers"),
+        F.sum("distance").alias("distance"),
+        F.sum("revenue").alias("revenue"),
+        F.try_divide(F.sum("revenue"), F.sum("totals")).alias("mean_total"),
     )
     # grouping_id bits: zone 8, payment 4, hour 2, borough 1 (1 = rolled up).
     kpi = sets.where("_set = 15").select(

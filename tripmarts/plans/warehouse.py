@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, staging
 from tripmarts.sources.storage import shared_dir
-from tripmarts.sources.trips import DEFAULT_MONTHS, load_months, month_path
+from tripmarts.sources.trips import DEFAULT_MONTHS, load_months, month_path, open_months
 from tripmarts.sources.zones import load_zones
 
 log = logging.getLogger(__name__)
@@ -165,7 +165,7 @@ def input_paths(data_dir: str, months: Sequence[str] = DEFAULT_MONTHS) -> tuple[
     return [month_path(data_dir, m) for m in months], month_path(data_dir, ZONE_TABLE)
 
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
@@ -178,14 +178,26 @@ def _application(spark: SparkSession) -> str:
     return spark.conf.get("spark.app.id", None) or "default"
 
 
+def _state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of the names, sizes and times of all files under ``paths``; no file is read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "{}-{}".format(*files.agg(F.count(F.lit(1)), F.sum(each)).first())
+
+
 def marts_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The marts of ``data_dir``, built on first use in this application and then reused."""
+    """The marts of ``data_dir``, built on first use in this application and reused until an input file changes.
+
+    Marts built after a change get a folder of their own, so results opened before it stay readable.
+    """
     key = (_application(spark), data_dir.rstrip("/"))
-    wh = _BUILT.get(key)
-    if wh is None:
-        trips, zones = input_paths(data_dir)
-        wh = build_warehouse(spark, trips, zones, warehouse_root(spark, data_dir), keep_raw=False)
-        _BUILT[key] = wh
+    trips, zones = input_paths(data_dir)
+    open_months(spark, trips)
+    state = _state(spark, [*trips, zones])
+    built, wh = _BUILT.get(key, (None, None))
+    if built != state:
+        wh = build_warehouse(spark, trips, zones, f"{warehouse_root(spark, data_dir)}/{state}", keep_raw=False)
+        _BUILT[key] = (state, wh)
     return wh
 
 

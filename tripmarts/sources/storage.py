@@ -74,31 +74,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     Beyond the limit the frame is returned unhinted and Spark plans a shuffle join.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def write_by_date(df: DataFrame, path: str, date_col: str, spread_col: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` laid out by ``date_col``.
-
-    Rows are range-partitioned on the date (and ``spread_col`` when given) so
-    each task writes a few neighbouring dates and one heavy date is split over
-    several tasks instead of landing on one.
-    """
-    cols = [date_col] + ([spread_col] if spread_col else [])
-    (
-        df.repartitionByRange(*cols)
-        .write.mode("overwrite")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
-
-
-def overwrite_dates(df: DataFrame, path: str, date_col: str, spread_col: str | None = None) -> None:
-    """Replace only the ``date_col`` partitions present in ``df``; others stay."""
-    cols = [date_col] + ([spread_col] if spread_col else [])
-    (
-        df.repartitionByRange(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
