@@ -24,6 +24,8 @@ from tripmarts.llm.hashing import text_bytes
 #: Sample text per language, and documents it is taken from, at most.
 DICTIONARY_BYTES = 64 << 10
 DOCUMENTS_PER_LANGUAGE = 400
+#: Parts that a language's documents are split into for the draw.
+DRAW_PARTS = 64
 PIECE_BYTES = 2048
 LEVEL = 3
 UNKNOWN = "und"
@@ -41,14 +43,14 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     each with the start of its text. Rows with a null or empty text, or without
     a language, are left out.
     """
-    by_hash = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.select("doc_id", "lang").dropna().withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= DOCUMENTS_PER_LANGUAGE)
-    )
+    chosen = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(DRAW_PARTS)).alias("part")).dropna()
+    # The first of each part, then the first of these: no task sees all documents of a language.
+    for group in (["lang", "part"], ["lang"]):
+        by_hash = W.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= DOCUMENTS_PER_LANGUAGE)
     share = DICTIONARY_BYTES // DOCUMENTS_PER_LANGUAGE * 4
     texts = labelled.select("doc_id", _letters(F.substring("text", 1, share)).alias("start")).filter(F.col("start") != "")
-    samples = texts.join(F.broadcast(chosen), "doc_id").select("lang", "place", "start").collect()
+    samples = texts.join(F.broadcast(chosen.select("doc_id", "lang", "place")), "doc_id").select("lang", "place", "start").collect()
     joined: dict[str, bytes] = {}
     for lang, _, start in sorted(samples):
         joined[lang] = joined.get(lang, b"") + start.encode() + b"\n"
