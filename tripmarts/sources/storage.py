@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +53,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tripmarts-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be opened at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
