@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,20 @@ def test_licenses_are_found_despite_differences(spark):
     assert got == {1: ("MIT", got[1][1]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+@pytest.mark.parametrize("file, license_id", [
+    ("Apache-2.0", "Apache-2.0"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"),
+    ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0"),
+])
+def test_long_licenses_are_found(spark, file, license_id):
+    path = Path("/usr/share/common-licenses", file)
+    if not path.exists():
+        pytest.skip("this system has no copies of the licences")
+    text = path.read_text(encoding="utf-8")
+    rows = [(1, text), (2, " ".join(text.upper().split(" "))), (3, text[: len(text) // 2])]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.license_id for r in got} == {1: license_id, 2: license_id, 3: None}
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up junk and a made-up insult mark the labels.
     rows, labels = [], []

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.llm.known_licenses import KNOWN_NOTICES, KNOWN_TEXTS
+from tripmarts.llm.known_licenses import KNOWN_DIGESTS, KNOWN_NOTICES, KNOWN_TEXTS
 from tripmarts.sources.storage import bounded_broadcast
 
 #: Spellings that count as one; the left form is replaced by the right one.
@@ -41,10 +41,12 @@ def digest(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
-    """digest and license_id of the known texts and notices; ``texts(license_id, text)`` replaces them."""
+    """digest and license_id of the known licences and notices; ``texts(license_id, text)`` replaces them."""
+    given = texts if texts is not None else spark.createDataFrame(KNOWN_TEXTS + KNOWN_NOTICES, "license_id string, text string")
+    digests = given.select(digest(F.col("text")).alias("digest"), "license_id")
     if texts is None:
-        texts = spark.createDataFrame(KNOWN_TEXTS + KNOWN_NOTICES, "license_id string, text string")
-    return texts.select(digest(F.col("text")).alias("digest"), "license_id").dropna().dropDuplicates(["digest"])
+        digests = digests.unionByName(spark.createDataFrame(KNOWN_DIGESTS, "license_id string, digest string"))
+    return digests.dropna().dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
