@@ -58,6 +58,16 @@ def test_months_as_folders_of_part_files(spark, small_dir):
     assert_same_rows(jobs.raw_rows(spark, root), duck(streams.STREAMING_RAW_INGEST_SQL, small_dir))
 
 
+def test_late_rows_do_not_depend_on_part_files(spark, small_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for month in ("trips_2023_01", "trips_2023_02", "trips_2023_03"):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{month}.parquet"))
+        rows.repartition(3).write.parquet(f"{landing}/{month}.parquet")
+    whole = streams.streaming_late_row_drop(spark, small_dir).drop("revenue").collect()
+    parts = streams.streaming_late_row_drop(spark, landing).drop("revenue").collect()
+    assert sorted(whole) == sorted(parts)
+
+
 def test_hours_ignore_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -88,6 +88,5 @@ def streaming_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_late_row_drop(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
     """Hourly zone counts with a lateness limit; rows too far behind the newest pickup are dropped."""
     root = fresh_dir(spark, "stream")
-    jobs.ingest(spark, data_dir, root).awaitTermination()
-    jobs.late_row_drop(spark, root, lateness).awaitTermination()
+    jobs.late_row_drop(spark, data_dir, root, lateness).awaitTermination()
     return jobs.final_hourly_counts(spark, root)

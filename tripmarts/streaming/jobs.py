@@ -12,15 +12,17 @@ file is applied twice.
   keep-lowest upserts; the days each batch changed go to a change log.
 - ``volume_monitor``: a second stream over that change log re-checks every
   changed day and the day after it.
-- ``late_row_drop``: hourly zone counts over the raw row stream with an
-  event-time watermark, so rows too far behind the newest pickup are dropped.
+- ``late_row_drop``: hourly zone counts with an event-time watermark that moves
+  once per delivery, so rows too far behind earlier deliveries are dropped.
 """
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmarts.operators import audits, monitors, staging
@@ -150,49 +152,52 @@ def volume_checks(spark: SparkSession, root: str) -> DataFrame | None:
     return read_batches(spark, f"{root}/volume_checks")
 
 
-def late_row_drop(
-    spark: SparkSession, root: str, lateness: str = "6 hours", available_now: bool = True
-) -> StreamingQuery:
-    """Hourly zone counts over the raw row stream, dropping rows later than ``lateness``.
+def _state_before(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+    """What the last delivery before ``key`` wrote to ``table``; None for the first delivery."""
+    if read_batches(spark, table) is None:
+        return None
+    states = spark.read.parquet(table).filter(F.col("batch") < key)
+    last = states.agg(F.max("batch")).first()[0]
+    return None if last is None else states.filter(F.col("batch") == last).drop("batch")
 
-    The watermark trails the newest pickup seen by ``lateness``; an hour's
-    counts are emitted once the watermark passes its end, and rows arriving
-    for an hour already behind the watermark are dropped. Rows dated after the
-    month of their delivery are left out and don't move the watermark. Reads the raw
-    table of ``ingest`` as a stream.
-    """
-    schema = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField(SOURCE, T.StringType())])
-    rows = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{root}/raw_trips")
-    )
-    # A clock error dated after its delivery's month would move the watermark past a whole month.
-    month = F.to_date(F.regexp_extract(SOURCE, r"(\d{4}_\d{2})$", 1), "yyyy_MM")
-    in_time = rows.filter(F.to_date("tpep_pickup_datetime") < F.add_months(month, 1))
-    valid = _valid_rows(in_time).withColumn("event_time", F.col("tpep_pickup_datetime").cast("timestamp"))
-    counts = (
-        valid.withWatermark("event_time", lateness)
-        .groupBy("pu_location_id", F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-        .select(
-            "pu_location_id",
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            "trips",
-            "revenue",
-        )
-    )
-    table = f"{root}/hourly_zone_final"
 
-    def on_batch(done: DataFrame, batch_id: int) -> None:
-        write_batch(done, table, f"{batch_id:06d}")
+def late_row_drop(spark: SparkSession, folder: str, root: str, lateness: str = "6 hours", **kw) -> StreamingQuery:
+    """Hourly zone counts of arriving trips, dropping rows later than ``lateness``.
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(on_batch).option(
-        "checkpointLocation", f"{root}/_checkpoints/late"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    The watermark trails the newest pickup seen by ``lateness``. It moves after
+    each delivery, so rows of one delivery are never late for each other, in
+    however many files they come. An hour's counts are emitted once the
+    watermark passes its end, and rows arriving for an hour already behind the
+    watermark are dropped. Rows dated after the month of their delivery are left
+    out and don't move the watermark.
+    """
+    ensure_checkpoint_dir(spark)
+    table, waiting, marks = f"{root}/hourly_zone_final", f"{root}/hourly_zone_open", f"{root}/watermarks"
+    hour_end = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1))
+    mark = (F.max("tpep_pickup_datetime") - F.lit(lateness).cast("interval")).alias("watermark")
+
+    def action(rows: DataFrame, key: str) -> None:
+        # A clock error dated after its delivery's month would move the watermark past a whole month.
+        month = re.search(r"(\d{4})_(\d{2})$", key)
+        next_month = F.add_months(F.lit(date(int(month[1]), int(month[2]), 1)), 1) if month else F.lit(date.max)
+        valid = _valid_rows(rows).filter(F.to_date("tpep_pickup_datetime") < next_month)
+        counts = hourly_counts(valid)
+        marked, still_open = _state_before(spark, marks, key), _state_before(spark, waiting, key)
+        before = None if marked is None else marked.first()[0]
+        if before is not None:
+            counts = counts.filter(hour_end > F.lit(before))
+        if still_open is not None:
+            counts = counts.unionByName(still_open).groupBy("pu_location_id", "hour_start").agg(
+                F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
+            )
+        counts = counts.checkpoint()
+        watermark = max(filter(None, [before, valid.agg(mark).first()[0]]), default=None)
+        closed = F.lit(False) if watermark is None else hour_end <= F.lit(watermark)
+        write_batch(counts.filter(closed), table, key)
+        write_batch(counts.filter(~closed), waiting, key)
+        write_batch(spark.createDataFrame([(watermark,)], "watermark timestamp_ntz"), marks, key)
+
+    return run_on_arrivals(spark, folder, f"{root}/_checkpoints/late", action, **kw)
 
 
 def final_hourly_counts(spark: SparkSession, root: str) -> DataFrame | None:
