@@ -92,8 +92,25 @@ def test_mixed_corpus_repeats_documents(docs):
     taken = mixture.mix_sources(docs)
     mixed = mixture.repeat_documents(docs, taken)
     assert mixed.columns == docs.columns
-    got = mixed.select(F.sum(F.regexp_count("text", F.lit(WORD.pattern)))).first()[0]
-    assert got == taken.agg(F.sum("taken")).first()[0]
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    copies = Counter()
+    for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
+        copies[r.doc_id] += 1
+    parts = Counter()
+    for r in taken.collect():
+        assert (copies[r.doc_id] > 0) == (r.taken > 0)
+        if copies[r.doc_id] * r["size"] != r.taken:
+            parts[r.target, r.source_size] += 1
+            assert abs(copies[r.doc_id] * r["size"] - r.taken) < r["size"]
+    assert all(n == 1 for n in parts.values())
+
+
+def test_mixed_texts_stay_whole(spark):
+    docs = spark.createDataFrame([(1, "a b\nc d"), (2, "e f\ng h"), (3, "i j\nk l")], "doc_id long, text string")
+    taken = spark.createDataFrame([(1, 4, 1), (2, 4, 5), (3, 4, 7)], "doc_id long, size long, taken long")
+    got = Counter(r.text for r in mixture.repeat_documents(docs, taken).collect())
+    assert got == {"a b\nc d": 1, "e f\ng h": 1, "i j\nk l": 2}
 
 
 def test_targets_stop_at_the_bound(spark):

@@ -5,8 +5,9 @@ to repeat more than ``max_epochs`` times is held there, and what it can't
 supply goes to the others by their weights, until no source is above its
 bound. A source's documents are then taken in a seeded random order: all of
 them for each whole repetition, and for the fraction that remains the
-documents that come first in that order. Only the last of these may be taken
-in part, so each source meets its target to the word.
+documents that come first in that order. Only the last of these may be counted
+in part, so each source's words add up to its target. The mixed corpus holds
+whole texts only, so there a source may miss its target by part of one text.
 
 No source is handled in one task: its documents are split by the leading bits
 of their random draw, and only the sums of these buckets are added up per
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripmarts.llm.text import stored, word_count, words
+from tripmarts.llm.text import stored, word_count
 
 #: Leading bits of the random draw that split a source's documents.
 BUCKET_BITS = 12
@@ -109,21 +110,16 @@ def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
     ``taken`` is the result of ``mix_sources`` on the same ``docs``, whose
-    doc_id must be unique. Columns and types are those of ``docs``. A repetition
-    taken in part holds the first words of the text, joined by blanks; there is
-    at most one such row per source.
+    doc_id must be unique. Columns and types are those of ``docs``. Texts stay
+    whole: a share of a text, which at most one document per source has, counts
+    as a repetition from one half on, and always if it is the text's only one.
     """
-    share = taken.select(
-        F.col("doc_id").alias("taken_id"), F.col("size").alias("words_all"), F.col("taken").alias("words_taken")
+    share = taken.filter("taken > 0").select(
+        F.col("doc_id").alias("taken_id"),
+        F.greatest(F.round(F.col("taken") / F.col("size")), F.lit(1)).cast("int").alias("repetitions"),
     )
     packed = docs.select(F.col("doc_id").alias("row_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    repetitions = F.ceil(F.col("words_taken") / F.col("words_all")).cast("int")
-    rows = (
-        packed.join(share.filter("words_taken > 0"), F.col("row_id") == F.col("taken_id"))
-        .withColumn("repetition", F.explode(F.sequence(F.lit(1), repetitions)))
-        .withColumn("left", F.col("words_taken") - (F.col("repetition") - 1) * F.col("words_all"))
+    rows = packed.join(share, F.col("row_id") == F.col("taken_id")).withColumn(
+        "repetition", F.explode(F.sequence(F.lit(1), "repetitions"))
     )
-    text = F.when(F.col("left") >= F.col("words_all"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(words(F.col("row.text")), F.lit(1), F.col("left").cast("int")), " ")
-    )
-    return rows.select(*((text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    return rows.select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
