@@ -146,6 +146,27 @@ def test_repeated_lines_go_and_offsets_stay(spark):
     assert got[3].text is None and got[4].text == ""
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    passage = f"{prose(12)}. Yes. {prose(15)}. {prose(2)}."
+    rows = [(1, f"{prose(20)}. {passage} {prose(9)}."), (2, f"{prose(11)}. {passage} {prose(10)}.\n{prose(3)}")]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[1].removed_spans == []
+    assert got[2].text == rows[1][1].replace(passage + " ", "")
+    assert [tuple(x) for x in got[2].removed_spans] == [(rows[1][1].index(passage), len(passage) + 1)]
+
+
+def test_runs_of_short_lines_go(spark):
+    verse = "\n".join(prose(3) for _ in range(6))
+    chinese = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(40))
+    rows = [(1, f"Title\n{verse}\n{prose(20)}"), (2, f"{prose(2)}\n{verse}\nTitle"), (3, chinese), (4, f"Title\n{chinese}\nTitle")]
+    # A refrain overlaps itself; its first two lines stay.
+    rows.append((5, "\n".join(["one two three four"] * 5)))
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1] and got[2] == rows[1][1].replace(verse + "\n", "")
+    assert got[3] == chinese and got[4] == "Title\nTitle"
+    assert got[5] == "one two three four\none two three four"
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BUCKET_ROWS", 40)
     monkeypatch.setattr(top_k, "QUERY_BLOCK", 3)
