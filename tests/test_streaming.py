@@ -68,6 +68,16 @@ def test_late_rows_do_not_depend_on_part_files(spark, small_dir):
     assert sorted(whole) == sorted(parts)
 
 
+def test_trips_dated_after_their_month_are_counted(spark, small_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    february = spark.read.parquet(os.path.join(small_dir, "trips_2023_02.parquet"))
+    # The same trips also come a month too early, made up for the test.
+    for month in ("trips_2023_01", "trips_2023_02"):
+        february.write.parquet(f"{landing}/{month}.parquet")
+    trips = {r.trips % 2 for r in streams.streaming_late_row_drop(spark, landing).filter("hour_start >= '2023-02-01'").collect()}
+    assert trips == {0}
+
+
 def test_hours_ignore_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

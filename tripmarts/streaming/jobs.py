@@ -168,8 +168,8 @@ def late_row_drop(spark: SparkSession, folder: str, root: str, lateness: str = "
     each delivery, so rows of one delivery are never late for each other, in
     however many files they come. An hour's counts are emitted once the
     watermark passes its end, and rows arriving for an hour already behind the
-    watermark are dropped. Rows dated after the month of their delivery are left
-    out and don't move the watermark.
+    watermark are dropped. Rows dated after the month of their delivery are
+    counted, but don't move the watermark.
     """
     ensure_checkpoint_dir(spark)
     table, waiting, marks = f"{root}/hourly_zone_final", f"{root}/hourly_zone_open", f"{root}/watermarks"
@@ -180,7 +180,8 @@ def late_row_drop(spark: SparkSession, folder: str, root: str, lateness: str = "
         # A clock error dated after its delivery's month would move the watermark past a whole month.
         month = re.search(r"(\d{4})_(\d{2})$", key)
         next_month = F.add_months(F.lit(date(int(month[1]), int(month[2]), 1)), 1) if month else F.lit(date.max)
-        valid = _valid_rows(rows).filter(F.to_date("tpep_pickup_datetime") < next_month)
+        valid = _valid_rows(rows)
+        in_month = valid.filter(F.to_date("tpep_pickup_datetime") < next_month)
         counts = hourly_counts(valid)
         marked, still_open = _state_before(spark, marks, key), _state_before(spark, waiting, key)
         before = None if marked is None else marked.first()[0]
@@ -191,7 +192,7 @@ def late_row_drop(spark: SparkSession, folder: str, root: str, lateness: str = "
                 F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
             )
         counts = counts.checkpoint()
-        watermark = max(filter(None, [before, valid.agg(mark).first()[0]]), default=None)
+        watermark = max(filter(None, [before, in_month.agg(mark).first()[0]]), default=None)
         closed = F.lit(False) if watermark is None else hour_end <= F.lit(watermark)
         write_batch(counts.filter(closed), table, key)
         write_batch(counts.filter(~closed), waiting, key)
