@@ -236,6 +236,13 @@ def test_language_by_compression(spark):
     assert all(got[i] == lang for i, _, lang in rows) and got[90] == got[91] == "und"
 
 
+def test_every_drawn_text_is_in_the_dictionary(spark):
+    names = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{name} {prose(200)}", "aa") for i, name in enumerate(names)], "doc_id long, text string, lang string")
+    dictionary = language_id.language_dictionaries(docs)["aa"]
+    assert len(dictionary) <= language_id.DICTIONARY_BYTES and all(name.encode() in dictionary for name in names)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -9,6 +9,7 @@ sizes added up. Only letters count, in lower case.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,10 +52,11 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     share = DICTIONARY_BYTES // DOCUMENTS_PER_LANGUAGE * 4
     texts = labelled.select("doc_id", _letters(F.substring("text", 1, share)).alias("start")).filter(F.col("start") != "")
     samples = texts.join(F.broadcast(chosen.select("doc_id", "lang", "place")), "doc_id").select("lang", "place", "start").collect()
+    drawn = Counter(lang for lang, _, _ in samples)
     joined: dict[str, bytes] = {}
     for lang, _, start in sorted(samples):
-        joined[lang] = joined.get(lang, b"") + start.encode() + b"\n"
-    return {lang: text[:DICTIONARY_BYTES] for lang, text in joined.items()}
+        joined[lang] = joined.get(lang, b"") + start.encode()[: DICTIONARY_BYTES // drawn[lang] - 1] + b"\n"
+    return joined
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.01) -> DataFrame:
