@@ -109,12 +109,12 @@ def combine(*parts: np.ndarray) -> np.ndarray:
     return total
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of a column that hold at most ``CHUNK_BYTES`` bytes, or a single text."""
+def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a column that hold at most ``most`` bytes, or a single text."""
     _, offsets = text_bytes(texts)
     row = 0
     while row < len(texts):
-        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
+        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
         yield row, min(upto, len(texts))
         row = upto
 

@@ -10,10 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.llm import bpe, jaccard_join, language_id, license_scan, line_dedup, mixture, quality_model, quality_rules, top_k, toxicity
+from tripmarts.llm import alignment, bpe, hard_negatives, jaccard_join, language_id, license_scan, line_dedup, mixture, page_text, quality_model, quality_rules, top_k, toxicity
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+#: File of the sentence-piece model there.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -26,9 +28,9 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def vocabulary_path() -> str:
-    """Path of the default vocabulary file."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """Path of a vocabulary file, by default that of the byte-level vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
@@ -101,3 +103,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels.filter(fold(5) != 0))
     return _scored(toxicity.score_toxicity(docs, model), fold(5) == 0)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vectors of another label come closest to the positives of every fiftieth vector?
+
+    Every seventh vector takes the next label first, so that labels aren't given away by the vectors alone.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.labelled_vectors(read(spark, folder, "embeddings"), label)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is the main text of each web page, and how long is it?"""
+    texts = page_text.extract_texts(read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How do the tokens of two tokenizers match in each document, and how usual are its matches in the corpus?"""
+    vocabularies = alignment.read_vocabularies(vocabulary_path(), vocabulary_path(PIECE_MODEL))
+    aligned = alignment.align_texts(read(spark, folder, "documents"), vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
