@@ -21,6 +21,7 @@ one's differences, so the rarer half of these is enough to find it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from tripmarts.llm.components import connected_components
 from tripmarts.llm.hashing import mix, shingle_sets
-from tripmarts.llm.text import stored
+from tripmarts.llm.text import stored, without_ids
 from tripmarts.sources.storage import bounded_broadcast
 
 #: Counters of the sketch as a power of two. With too few, chance hides which elements are frequent.
@@ -45,6 +46,8 @@ MAX_SHARED = 8
 VERIFY_COST = 20.0
 #: Classes that may have an element in their prefix and still be compared pair by pair.
 PAIRWISE_LIMIT = 48
+#: Members unlike their hub get hubs of their own so many times; what is still together then is compared pair by pair.
+HUB_DEPTH = 8
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -206,28 +209,52 @@ def _hub_members(entries: DataFrame) -> DataFrame:
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the members of each group as all their links would."""
+    """Links that connect the members of each group as all their links would.
+
+    Documents made from one template can share a hub without being like it. Their
+    common differences bring all of them together again, so such a list becomes a group
+    with a hub of its own, until the lists are short enough to compare every pair.
+    """
     of_hub = sets.select(F.col("doc").alias("hub"), F.col("elements").alias("h"))
     extra, missing = F.array_except("elements", "h"), F.array_except("h", "elements")
-    described = stored(
-        members.join(sets, "doc").join(of_hub, "hub")
-        .select("hub", "doc", F.size("elements").alias("n"), F.size("h").alias("hub_n"), F.concat(extra, missing).alias("changes"))
-        .withColumn("linked", _alike((F.col("n") + F.col("hub_n") - F.size("changes")) / 2, F.col("n"), F.col("hub_n"), percent))
-    )
     # A partner not linked to the hub shares more than half of these changes, corrected for the sizes.
     must = F.floor(
         ((100 + percent) * F.size("changes") + (100 - percent) * (F.col("hub_n") - F.col("n"))) / (2 * (100 + percent)) - 1e-9
     ) + 1
     telling = F.slice("changes", F.lit(1), F.greatest(F.size("changes") - F.greatest(must, F.lit(1)) + 1, F.lit(0)).cast("int"))
-    strays = described.filter("not linked").select("hub", F.col("doc").alias("u"), F.explode("changes").alias("token"))
-    others = described.select("hub", F.col("doc").alias("v"), F.explode(telling).alias("token"))
+    links = []
+    for depth in range(HUB_DEPTH):
+        described = stored(
+            members.join(sets, "doc").join(of_hub, "hub")
+            .select("hub", "doc", F.size("elements").alias("n"), F.size("h").alias("hub_n"), F.concat(extra, missing).alias("changes"))
+            .withColumn("linked", _alike((F.col("n") + F.col("hub_n") - F.size("changes")) / 2, F.col("n"), F.col("hub_n"), percent))
+        )
+        links.append(described.filter("linked").select(F.col("doc").alias("u"), F.col("hub").alias("v")))
+        strays = described.filter("not linked").select("hub", "doc", F.explode("changes").alias("token"), F.lit(1).alias("stray"))
+        others = described.select("hub", "doc", F.explode(telling).alias("token"), F.lit(0).alias("stray"))
+        entries = strays.unionByName(others)
+        lists = entries.groupBy("hub", "token").agg(F.sum("stray").alias("strays"), F.sum(1 - F.col("stray")).alias("others"))
+        met = stored(entries.join(lists.filter("strays > 0 AND others > 0 AND strays + others > 2"), ["hub", "token"]))
+        long = F.col("strays") * F.col("others") > (PAIRWISE_LIMIT**2 if depth + 1 < HUB_DEPTH else float("inf"))
+        links.append(_stray_links(met.filter(~long), described, percent))
+        grouped = met.filter(long).select(F.xxhash64("hub", "token").alias("token"), "doc").distinct()
+        members = stored(_hub_members(grouped))
+        if members.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, links)
+
+
+def _stray_links(entries: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Links between members not linked to their hub and others that share a telling difference with them."""
+    strays = entries.filter("stray = 1").select("hub", "token", F.col("doc").alias("u"))
+    others = entries.filter("stray = 0").select("hub", "token", F.col("doc").alias("v"))
     pairs = strays.join(others, ["hub", "token"]).filter("u != v").select("hub", "u", "v").distinct()
     of_u = described.select("hub", F.col("doc").alias("u"), F.col("n").alias("n_u"), F.col("changes").alias("x"))
     of_v = described.select("hub", F.col("doc").alias("v"), F.col("n").alias("n_v"), F.col("changes").alias("y"))
     apart = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
     common = (F.col("n_u") + F.col("n_v") - apart) / 2
     found = pairs.join(of_u, ["hub", "u"]).join(of_v, ["hub", "v"]).filter(_alike(common, F.col("n_u"), F.col("n_v"), percent))
-    return described.filter("linked").select(F.col("doc").alias("u"), F.col("hub").alias("v")).unionByName(found.select("u", "v"))
+    return found.select("u", "v")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -266,7 +293,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the first document, by doc_id, of each group of near duplicates."""
+    """``docs`` with only the first document, by doc_id, of each group of near duplicates.
+
+    Columns are those of ``docs``. Rows with one doc_id stay or go together.
+    """
     groups = near_duplicate_groups(docs, width, percent)
-    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(bounded_broadcast(stored(dropped)), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return without_ids(docs, groups.filter("doc_id != component_id"))
