@@ -256,3 +256,59 @@ def test_empty_tables(spark):
         top_k.top_k(top_k.scaled_vectors(vectors), F.col("vec_id") % 100 == 0),
     ):
         assert result.collect() == []
+
+
+def families(size: int) -> list[tuple[int, str]]:
+    """Three families of near copies that share a third of their text with each other."""
+    shared, rows = prose(150), []
+    for family in range(3):
+        own = prose(250).split()
+        for k in range(size):
+            copy = own.copy()
+            copy[rng.randrange(250)] = f"own{family}x{k}"
+            rows.append((len(rows), shared + " " + " ".join(copy)))
+    return rows
+
+
+def test_template_families_are_compared_in_proportion(spark, monkeypatch):
+    compared = []
+    plain = jaccard_join._stray_links
+
+    def counting(entries, described, percent):
+        lists = entries.groupBy("hub", "token").agg((F.sum("stray") * F.sum(1 - F.col("stray"))).alias("pairs"))
+        compared.append(lists.agg(F.sum("pairs")).first()[0] or 0)
+        return plain(entries, described, percent)
+
+    monkeypatch.setattr(jaccard_join, "_stray_links", counting)
+    totals = []
+    for size in (60, 120):
+        compared.clear()
+        rows = families(size)
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs, 3, 80).collect()}
+        assert found == {i: i // size * size for i in range(3 * size)}
+        totals.append(sum(compared))
+    assert totals[1] <= 3 * max(totals[0], size)
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    """Every run of whole sentences that is long enough and was there before goes, however long it is."""
+    known = [prose(rng.randint(2, 9)).capitalize() + "." for _ in range(25)]
+    texts = [rng.choice([" ", "\n"]).join(rng.choices(known, k=rng.randint(1, 9))) for _ in range(60)]
+    seen: dict[str, tuple[int, int]] = {}
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        row = line_dedup.sentences(text)
+        gone = set()
+        runs = [(i, j) for i in range(len(row)) for j in range(i, len(row)) if sum(s.size for s in row[i : j + 1]) >= 8]
+        for i, j in sorted(runs):
+            words = " ".join(s.words for s in row[i : j + 1])
+            first = seen.setdefault(words, (doc_id, j))
+            if first[0] != doc_id or i > first[1]:
+                gone |= set(range(i, j + 1))
+        expected[doc_id] = gone
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {i: set() for i in expected}
+    for row in line_dedup.repeated_passages(docs).collect():
+        found[row.doc_id] |= set(range(row.span >> 32, (row.span & 0xFFFFFFFF) + 1))
+    assert found == expected

@@ -11,15 +11,17 @@ To find passages of any length, the shortest long enough one is looked up from
 each sentence on, forwards and backwards, and so is each line. Together these
 cover every repeated passage, whatever stands around it.
 
-Passages travel once, as digests with their places; equal ones meet in one task,
-in order and without their words. The texts are shuffled once, to meet the
-numbers of the sentences they lose.
+Passages are stored as digests with their places. Most occur once and are sorted out
+by counting the digests; of the others the first place is found by partial
+aggregation and joined back, so a passage that millions of texts share is spread
+over many tasks. The texts are shuffled once, to meet the numbers of the sentences
+they lose.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -27,11 +29,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Passages with fewer words are never removed.
+from tripmarts.llm.text import stored, written
+from tripmarts.sources.storage import bounded_broadcast
+
+#: Passages with fewer words stay, unless the caller says otherwise.
 MIN_WORDS = 8
 #: So many characters count as a word in scripts that put no blanks between words.
 CHARS_PER_WORD = 3
@@ -75,54 +79,58 @@ def sentences(text: str) -> list[Sentence]:
     return found
 
 
-def passages(row: list[Sentence]) -> set[tuple[int, int]]:
+def passages(row: list[Sentence], min_words: int = MIN_WORDS) -> set[tuple[int, int]]:
     """First and last sentence of every passage that is looked up."""
     found = set()
     first = total = 0
     for last, sentence in enumerate(row):
         total += sentence.size
-        while total >= MIN_WORDS:
+        while total >= min_words:
             # The shortest from ``first`` on; the last of these is also the shortest up to ``last``.
             found.add((first, last))
             total -= row[first].size
             first += 1
         if first:
             back, size = last, sentence.size
-            while size < MIN_WORDS:
+            while size < min_words:
                 back -= 1
                 size += row[back].size
             found.add((back, last))
     start = 0
     for at in range(1, len(row) + 1):
         if at == len(row) or row[at].line != row[start].line:
-            if sum(s.size for s in row[start:at]) >= MIN_WORDS:
+            if sum(s.size for s in row[start:at]) >= min_words:
                 found.add((start, at - 1))
             start = at
     return found
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Digest (a, b) and place of every passage; ``span`` holds its first and last sentence in 32 bits each."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK):
-            part = batch.slice(at, CHUNK)
-            owners, spans, digests = [], [], []
-            for owner, text in enumerate(part["text"].to_pylist()):
-                row = sentences(text)
-                words = [s.words for s in row]
-                for first, last in passages(row):
-                    owners.append(owner)
-                    spans.append(first << 32 | last)
-                    digests.append(blake2b(" ".join(words[first : last + 1]).encode("utf-8", "replace"), digest_size=16).digest())
-            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            owner = pa.array(owners, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), part["doc_id"].take(owner), part["copy"].take(owner), pa.array(spans, pa.int64())],
-                ["a", "b", "doc_id", "copy", "span"],
-            )
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(at, CHUNK)
+                owners, spans, digests = [], [], []
+                for owner, text in enumerate(part["text"].to_pylist()):
+                    row = sentences(text)
+                    words = [s.words for s in row]
+                    for first, last in passages(row, min_words):
+                        owners.append(owner)
+                        spans.append(first << 32 | last)
+                        digests.append(blake2b(" ".join(words[first : last + 1]).encode("utf-8", "replace"), digest_size=16).digest())
+                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                owner = pa.array(owners, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), part["doc_id"].take(owner), part["copy"].take(owner), pa.array(spans, pa.int64())],
+                    ["a", "b", "doc_id", "copy", "span"],
+                )
+
+    return run
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that repeat an earlier one: doc_id, copy and span.
 
     ``copy`` tells rows with the same doc_id apart: it is the hash of the text.
@@ -135,24 +143,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         T.StructField("a", long), T.StructField("b", long), T.StructField("doc_id", docs.schema["doc_id"].dataType),
         T.StructField("copy", long), T.StructField("span", long),
     ])
-    placed = texts.mapInArrow(_digests, schema).select("a", "b", F.struct("doc_id", "copy", "span").alias("place"))
-    ordered = placed.withColumn("first", F.first("place").over(W.partitionBy("a", "b").orderBy("place")))
+    placed = written(texts.mapInArrow(_digests(min_words), schema), "passages")
+    frequent = stored(placed.groupBy("a", "b").agg(F.count("*").alias("places")).filter("places > 1").select("a", "b"))
+    again = placed.join(bounded_broadcast(frequent), ["a", "b"], "left_semi").select("a", "b", F.struct("doc_id", "copy", "span").alias("place"))
+    firsts = again.groupBy("a", "b").agg(F.min("place").alias("first"))
     same_text = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.copy") == F.col("first.copy"))
     # A passage that overlaps the first one is part of it, as in a refrain.
     apart = F.shiftright("place.span", 32) > F.col("first.span").bitwiseAND(F.lit(0xFFFFFFFF))
-    return ordered.filter(~same_text | apart).select("place.*")
+    return again.join(bounded_broadcast(stored(firsts)), ["a", "b"]).filter(~same_text | apart).select("place.*")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated lines and passages, plus ``removed_spans``.
 
-    ``docs`` needs doc_id and text; all its columns are kept. removed_spans lists
+    ``docs`` needs doc_id and text; all its columns are kept. Passages with fewer than
+    ``min_words`` words stay. removed_spans lists
     what was cut as (start, length) in characters of the original text, for a whole
     line with the following line feed; it is empty where nothing was cut. Null and
     empty texts stay as they are. A column named removed_spans in ``docs`` is replaced.
     """
     cuts = (
-        repeated_passages(docs)
+        repeated_passages(docs, min_words)
         .groupBy("doc_id", "copy")
         .agg(F.collect_set("span").alias("cut"))
         .select(F.col("doc_id").alias("cut_id"), "copy", "cut")
