@@ -45,7 +45,7 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 PART_START = re.compile(r"(?<=\S)(?= +\S)")
 WHOLE_TEXT = re.compile(r"(?!)")
 #: Bytes of text in a block; one longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 class Vocabularies(NamedTuple):

@@ -39,6 +39,8 @@ NO_RANK = np.iinfo(np.int32).max
 SHORT_WORD = 64
 #: Parts of texts whose ids a task remembers, besides those of the texts at hand.
 REMEMBERED_WORDS = 300_000
+#: Bytes of text encoded together; fewer leave too few new words to merge side by side.
+CHUNK_BYTES = 1 << 21
 
 
 def _byte_symbols() -> list[str]:
@@ -189,7 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(content)
         for batch in batches:
-            for low, high in text_chunks(batch["text"]):
+            for low, high in text_chunks(batch["text"], CHUNK_BYTES):
                 part = batch.slice(low, high - low)
                 ids = tokenizer.encode([text or "" for text in part["text"].to_pylist()])
                 offsets = pa.array([0, *accumulate(map(len, ids))], pa.int32())

@@ -8,7 +8,7 @@ vector, which every scoring task gets along with its code.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -59,47 +59,65 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("order", "doc_id", "text", "label")
 
 
-def train(sample: DataFrame, features: Features, settings: Settings = Settings()) -> Model:
-    """Fit the weights on ``sample(order, doc_id, text, label)``, a bounded set of rows.
+class Examples(NamedTuple):
+    """Some texts' features in flat arrays: text i has those from ``ends[i - 1]`` to ``ends[i]``, the intercept last."""
 
-    Without any row every score is 0.5.
-    """
+    indexes: np.ndarray
+    values: np.ndarray
+    ends: list[int]
+    labels: list[int]
+
+
+def examples(texts: pa.Array, labels: list[int], features: Features, bits: int) -> Iterator[Examples]:
+    """The features of labelled texts; features of a text that share an index are added up."""
+    size = 1 << bits
+    for low, high in text_chunks(texts):
+        rows, hashes, values = features(texts.slice(low, high - low))
+        each = np.arange(high - low)
+        keys = np.append(rows << bits + 1 | (hashes & np.uint64(size - 1)).astype(np.int64), each << bits + 1 | size)
+        keys, places = np.unique(keys, return_inverse=True)
+        sums = np.bincount(places, np.append(values, np.ones(len(each))), len(keys))
+        ends = np.searchsorted(keys, (each + 1) << bits + 1).tolist()
+        yield Examples((keys & (2 * size - 1)).astype(np.int32), sums.astype(np.float32), ends, labels[low:high])
+
+
+def fit(seen: Sequence[Examples], settings: Settings) -> np.ndarray:
+    """The weights of all indexes, the intercept last, after ``settings.passes`` passes over the examples."""
     size = 1 << settings.bits
+    z, n, l1 = np.zeros(size + 1), np.zeros(size + 1), np.full(size + 1, settings.l1)
+    l1[size] = 0  # the intercept is free
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
-        for batch in batches:
-            for low, high in text_chunks(batch["text"]):
-                rows, hashes, values = features(batch["text"].slice(low, high - low))
-                keys = rows << settings.bits | (hashes & np.uint64(size - 1)).astype(np.int64)
-                keys, places = np.unique(keys, return_inverse=True)
-                sums = np.bincount(places, values, len(keys)).astype(np.float32)
-                ends = np.searchsorted(keys, np.arange(1, high - low + 1) << settings.bits)
-                index = (keys & (size - 1)).astype(np.int32)
-                for start, end, y in zip([0, *ends], ends, batch["label"].slice(low, high - low).to_pylist()):
-                    examples.append((np.append(index[start:end], size), np.append(sums[start:end], np.float32(1)), y))
-        z, n = np.zeros(size + 1), np.zeros(size + 1)
-
-        def weights(at) -> np.ndarray:
-            shrunk = np.maximum(np.abs(z[at]) - l1[at], 0) * -np.sign(z[at])
-            return shrunk / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
-
-        l1 = np.full(size + 1, settings.l1)
-        l1[size] = 0  # the intercept is free
-        for _ in range(settings.passes):
-            for at, x, y in examples:
+    def weights(at: np.ndarray) -> np.ndarray:
+        shrunk = np.maximum(np.abs(z[at]) - l1[at], 0) * -np.sign(z[at])
+        return shrunk / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
+
+    for _ in range(settings.passes):
+        for some in seen:
+            for start, end, y in zip([0, *some.ends], some.ends, some.labels):
+                at, x = some.indexes[start:end], some.values[start:end]
                 w = weights(at)
                 gradient = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - y) * x
                 squares = n[at] + gradient**2
                 z[at] += gradient - (np.sqrt(squares) - np.sqrt(n[at])) / settings.alpha * w
                 n[at] = squares
-        final = weights(np.arange(size + 1))
+    return weights(np.arange(size + 1))
+
+
+def train(sample: DataFrame, features: Features, settings: Settings = Settings()) -> Model:
+    """Fit the weights on ``sample(order, doc_id, text, label)``, a bounded set of rows.
+
+    Without any row every score is 0.5.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [some for b in batches for some in examples(b["text"], b["label"].to_pylist(), features, settings.bits)]
+        final = fit(seen, settings)
         kept = np.flatnonzero(final)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(final[kept])], ["index", "weight"])
 
     ordered = sample.select("order", "doc_id", "text", "label").repartition(1).sortWithinPartitions("order", "doc_id", "label")
-    found = dict(map(tuple, ordered.mapInArrow(fit, "index long, weight double").collect()))
-    intercept = found.pop(size, 0.0)
+    found = dict(map(tuple, ordered.mapInArrow(run, "index long, weight double").collect()))
+    intercept = found.pop(1 << settings.bits, 0.0)
     indexes = np.array(sorted(found), np.int64)
     return Model(indexes, np.array([found[i] for i in indexes.tolist()]), intercept, settings.bits)
 

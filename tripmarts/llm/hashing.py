@@ -17,7 +17,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 #: Bytes of the text handled at once; one longer text is still handled whole.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 
 def byte_class(keep, fold_case: bool = True) -> np.ndarray:
