@@ -8,16 +8,25 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from tripmarts.plans.marts import check_tables
+from tripmarts.plans.warehouse import marts_for
 
 INPUT_TABLES = ("trips_2023_01", "trips_2023_02", "trips_2023_03", "zone_lookup")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
-    """Run ``sql`` with each input table registered as a view under its name."""
+    """Run ``sql`` with each input table, and each published view or mart that it names, under its name."""
     con = duckdb.connect()
     for table in INPUT_TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    marts = ("stg_taxi_trips", "stg_taxi_zones", "fct_trips", "dim_zones", "agg_daily_stats")
+    if any(name in sql for name in marts):
+        for name, frame in check_tables(marts_for(SparkSession.builder.getOrCreate(), data_dir)).items():
+            if name in sql:
+                con.register(name, frame.toArrow())
     return con.sql(sql).df()
 
 

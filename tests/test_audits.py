@@ -9,7 +9,6 @@ import pytest
 
 from compare import assert_same_rows, duck
 from tripmarts.plans import approximate, audit
-from tripmarts.plans.marts import FACT_TRIPS_SQL, MARTS_CTE
 
 JOBS = [
     "rejected_trips",
@@ -75,7 +74,7 @@ def _rank_ok(values: list[float], got: float, p: float, n: int) -> bool:
 
 
 def test_fare_quantiles_rank_error(spark, mid_dir):
-    fact = duck(FACT_TRIPS_SQL, mid_dir)
+    fact = duck("SELECT * FROM fct_trips", mid_dir)
     for r in approximate.approx_fare_quantiles_by_borough(spark, mid_dir).collect():
         group = fact[fact.pu_borough.isna()] if r.pu_borough is None else fact[fact.pu_borough == r.pu_borough]
         values = sorted(group.fare_amount.tolist())
@@ -85,7 +84,7 @@ def test_fare_quantiles_rank_error(spark, mid_dir):
 
 
 def test_daily_duration_quantiles_rank_error(spark, mid_dir):
-    fact = duck(FACT_TRIPS_SQL, mid_dir)
+    fact = duck("SELECT * FROM fct_trips", mid_dir)
     by_day = {pd.Timestamp(d).date(): sorted(g.trip_duration_sec.tolist()) for d, g in fact.groupby("pickup_date")}
     rows = approximate.approx_daily_duration_median(spark, mid_dir).collect()
     assert len(rows) == len(by_day)
@@ -96,7 +95,7 @@ def test_daily_duration_quantiles_rank_error(spark, mid_dir):
 
 
 def test_heavy_hitters_bounds(spark, mid_dir):
-    counts = duck(MARTS_CTE + "SELECT pu_location_id, do_location_id, count(*) AS n FROM fct_trips GROUP BY 1, 2", mid_dir)
+    counts = duck("SELECT pu_location_id, do_location_id, count(*) AS n FROM fct_trips GROUP BY 1, 2", mid_dir)
     n = counts.n.sum()
     exact = {(a, b): c for a, b, c in counts.itertuples(index=False)}
     got = {(r.pu_location_id, r.do_location_id): r.approx_trips
@@ -109,7 +108,7 @@ def test_heavy_hitters_bounds(spark, mid_dir):
 
 
 def test_stratified_sample_sizes(spark, mid_dir):
-    fact = duck(FACT_TRIPS_SQL, mid_dir)
+    fact = duck("SELECT * FROM fct_trips", mid_dir)
     sizes = fact.groupby(fact.pu_borough.fillna("<null>")).size().to_dict()
     sample = approximate.stratified_trip_sample(spark, mid_dir).toPandas()
     got = sample.groupby(sample.pu_borough.fillna("<null>")).size().to_dict()

@@ -8,9 +8,8 @@ import numpy as np
 
 from compare import assert_same_rows, duck
 from tripmarts.plans import graphs
-from tripmarts.plans.marts import MARTS_CTE
 
-EDGES_SQL = MARTS_CTE + "SELECT pu_location_id AS src, do_location_id AS dst, count(*) AS w FROM fct_trips GROUP BY 1, 2"
+EDGES_SQL = "SELECT pu_location_id AS src, do_location_id AS dst, count(*) AS w FROM fct_trips GROUP BY 1, 2"
 
 
 def _dense_pagerank(edges, damping=0.85):

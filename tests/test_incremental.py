@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duck
+from compare import assert_same_rows
 from tripmarts.operators.incremental import TripStore, stage_delivery
 from tripmarts.plans import incremental
-from tripmarts.plans.marts import DAILY_METRICS_SQL, FACT_TRIPS_SQL
+from tripmarts.plans.marts import daily_metrics, fact_trips
 from tripmarts.plans.warehouse import input_paths
 from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform
 
 
 @pytest.fixture(scope="module")
-def expected(small_dir):
-    return duck(FACT_TRIPS_SQL, small_dir), duck(DAILY_METRICS_SQL, small_dir)
+def expected(spark, small_dir):
+    return fact_trips(spark, small_dir).toPandas(), daily_metrics(spark, small_dir).toPandas()
 
 
 def test_in_order_matches_full_build(spark, small_dir, expected):
@@ -39,11 +39,8 @@ class Stopped(Exception):
     """Stands for a run that is killed."""
 
 
-@pytest.mark.parametrize("step", ["_prepare", "_refresh_fact", "_refresh_daily"])
-def test_restart_after_a_stop(spark, small_dir, expected, monkeypatch, step):
-    trips, zones = input_paths(small_dir)
-    store = TripStore(spark, fresh_dir(spark, "restart"), zones)
-    store.load(trips[0])
+def stopped_at(monkeypatch, step, run):
+    """Run until ``step`` of the store is called."""
 
     def stop(*args):
         raise Stopped
@@ -51,13 +48,48 @@ def test_restart_after_a_stop(spark, small_dir, expected, monkeypatch, step):
     with monkeypatch.context() as patched:
         patched.setattr(TripStore, step, stop)
         with pytest.raises(Stopped):
-            store.load(trips[1])
-    for path in trips[1:]:
+            run()
+
+
+@pytest.mark.parametrize("step", ["_record", "_load", "_refresh_fact", "_refresh_daily"])
+def test_restart_after_another_month(spark, small_dir, expected, monkeypatch, step):
+    """January stops, February is loaded, January is resumed."""
+    trips, zones = input_paths(small_dir)
+    store = TripStore(spark, fresh_dir(spark, "restart"), zones)
+    stopped_at(monkeypatch, step, lambda: store.load(trips[0]))
+    for path in (trips[1], trips[0], trips[2]):
         store.load(path)
     assert_same_rows(store.fact(), expected[0])
     assert_same_rows(store.daily(), expected[1])
 
 
+def test_withdrawn_month(spark, small_dir, expected, monkeypatch):
+    trips, zones = input_paths(small_dir)
+    others = TripStore(spark, fresh_dir(spark, "others"), zones)
+    store = incremental.load_each_month(spark, small_dir)
+    for path in (trips[0], trips[2]):
+        others.load(path)
+    stopped_at(monkeypatch, "_refresh_daily", lambda: store.withdraw("trips_2023_02"))
+    store.withdraw("trips_2023_02")
+    assert store.withdraw("trips_2023_02") == []
+    assert_same_rows(store.fact(), others.fact().toPandas())
+    assert_same_rows(store.daily(), others.daily().toPandas())
+    store.load(trips[1])
+    assert_same_rows(store.fact(), expected[0])
+    assert_same_rows(store.daily(), expected[1])
+
+
+def test_restatements(spark, small_dir, expected):
+    rows = incremental.daily_metrics_restatements(spark, small_dir).toPandas()
+    last = rows[rows.after_table == "trips_2023_03"]
+    assert dict(zip(last.day, last.trips)) == dict(zip(expected[1].day, expected[1].trips))
+    assert rows[rows.after_table == "trips_2023_01"].previous_trips.isna().all()
+    later = rows[rows.previous_trips.notna()]
+    assert (later.trips >= later.previous_trips).all() and len(later) > 31
+    days = [set(rows[rows.after_table == f"trips_2023_0{k}"].day) for k in (1, 2, 3)]
+    assert days[0] <= days[1] <= days[2]
+
+
 def test_only_touched_dates_rewritten(spark, small_dir):
     trips, zones = input_paths(small_dir)
     store = TripStore(spark, fresh_dir(spark, "dates"), zones)

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import day_of_week, month_start, payment_method, share
+from tripmarts.functions.columns import clock_hour, day_of_week, month_start, payment_method, share
+from tripmarts.sources.storage import bounded_broadcast
 
 # Trips of this many miles or more share the histogram's last bucket.
 HISTOGRAM_CAP_MILES = 50
@@ -339,3 +340,62 @@ def duration_percentiles(fact: DataFrame, probabilities: tuple[float, ...] = (0.
         for p in probabilities
     ]
     return running.groupBy("pu_location_id").agg(F.max("trips").cast("bigint").alias("trips"), *picks)
+
+
+def zone_balance(staged: DataFrame) -> DataFrame:
+    """Arrivals against departures per zone and clock hour, with the day's balance so far.
+
+    A trip counts as a pickup at its start and as a dropoff at its end, in either
+    case at the time it carries. Hours without any trip have no row.
+    """
+    start, end = (clock_hour(f"tpep_{side}_datetime") for side in ("pickup", "dropoff"))
+    moves = staged.select(F.inline(F.array(
+        F.struct(F.col("pu_location_id").alias("location_id"), start.alias("hour_start"), F.lit(1).alias("pickup"), F.lit(0).alias("dropoff")),
+        F.struct(F.col("do_location_id").alias("location_id"), end.alias("hour_start"), F.lit(0).alias("pickup"), F.lit(1).alias("dropoff")),
+    )))
+    hours = moves.groupBy("location_id", "hour_start").agg(F.sum("pickup").alias("pickups"), F.sum("dropoff").alias("dropoffs"))
+    so_far = Window.partitionBy("location_id", F.to_date("hour_start")).orderBy("hour_start")
+    net = hours.withColumn("net", F.col("dropoffs") - F.col("pickups"))
+    return net.withColumn("day_balance", F.sum("net").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def usual_totals(staged: DataFrame) -> DataFrame:
+    """Per route its trips and its usual charge: the lowest total that at least half of its trips don't exceed.
+
+    A first count by whole dollars finds the dollar that holds the median; only the
+    trips of that dollar are then counted by their exact totals. So no task has to
+    hold or sort all trips of a busy route.
+    """
+    route = ["pu_location_id", "do_location_id"]
+    dollar = F.floor("total_amount").alias("dollar")
+    dollars = staged.groupBy(*route, dollar).agg(F.count(F.lit(1)).alias("trips"))
+    whole = Window.partitionBy(*route)
+    up_to = whole.orderBy("dollar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = dollars.select(
+        *route, "dollar", "trips", F.sum("trips").over(up_to).alias("reached"), F.sum("trips").over(whole).alias("route_trips")
+    )
+    rank = F.ceil(F.col("route_trips") / 2)
+    median_dollar = placed.where((F.col("reached") >= rank) & (F.col("reached") - F.col("trips") < rank)).select(
+        *route, "dollar", "route_trips", (rank - (F.col("reached") - F.col("trips"))).alias("rank")
+    )
+    near = staged.select(*route, dollar, "total_amount").join(bounded_broadcast(median_dollar), [*route, "dollar"])
+    exact = near.groupBy(*route, "route_trips", "rank", "total_amount").agg(F.count(F.lit(1)).alias("trips"))
+    rising = whole.orderBy("total_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = exact.withColumn("reached", F.sum("trips").over(rising)).where("reached >= rank")
+    return reached.groupBy(*route, "route_trips").agg(F.min("total_amount").alias("usual_total"))
+
+
+def overcharged_trips(staged: DataFrame, min_trips: int = 20, ratio: float = 3.0) -> DataFrame:
+    """Trips that cost more than ``ratio`` times what is usual on their route, by over half a cent.
+
+    Routes with fewer than ``min_trips`` trips are left out; the way back is another route.
+    """
+    usual = usual_totals(staged).where(F.col("route_trips") >= min_trips)
+    priced = staged.select("surrogate_key", "pu_location_id", "do_location_id", "total_amount").join(
+        bounded_broadcast(usual), ["pu_location_id", "do_location_id"]
+    )
+    high = priced.where(F.col("total_amount") - ratio * F.col("usual_total") > 0.005)
+    return high.select(
+        "surrogate_key", "pu_location_id", "do_location_id", "total_amount", "usual_total", "route_trips",
+        (F.col("total_amount") / F.col("usual_total")).alias("times_usual"),
+    )

@@ -1,19 +1,15 @@
 """Incremental upkeep of the staged trips, the fact and the daily mart, one delivery at a time.
 
-The staged trips and the fact are stored by pickup date, and a trip's pickup
-date is part of its key, so a delivery can only change the dates its own
-rows fall on. An upsert reads just those date folders, keeps the lowest
-total per trip key, and replaces only the dates where a delivered row won;
-the fact is recomputed for the same dates and the daily mart for the same
-days. Keeping the lowest is idempotent and order-free, so repeating a
-delivery, delivering months in any order, or re-running a step that stopped
-half way all end in the same tables.
-
-Before any stored date is replaced, the merged rows of the touched dates are
-written in full to a pending folder. A rerun after a stop at any point takes
-them from there and repeats the replacements, so neither earlier months nor the
-delivery can be lost. A load log records finished deliveries, so a rerun of a
-logged one is skipped outright.
+Every delivery's staged rows are kept, one per trip key, and the staged trips hold
+the lowest total per key among all deliveries. So a delivery can be taken back: a
+trip then falls back to the best row of the others. A trip's pickup date is part
+of its key, so a delivery can only change the dates its own rows fall on; staged
+trips and fact are stored by pickup date, and only dates where the delivery holds a
+winning row are rewritten.
+
+A log records each delivery's state. What a stop left unfinished is finished before
+anything else is loaded or taken back, and since a date is always worked out anew
+from the kept deliveries, repeating a step changes nothing.
 """
 
 from __future__ import annotations
@@ -42,16 +38,10 @@ def stage_delivery(raw: DataFrame) -> DataFrame:
     return staged.withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date"))
 
 
-def merge_lowest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Union stored and delivered staged rows and keep the lowest total per key.
-
-    Rows equal in every column keep the stored copy, so a re-sent row is no change.
-    Adds ``_delivered``: true where the kept row came from the delivery.
-    """
-    both = stored.withColumn(_ORIGIN, F.lit(False)).unionByName(delivered.withColumn(_ORIGIN, F.lit(True)))
+def lowest_totals(rows: DataFrame) -> DataFrame:
+    """The row with the lowest total per trip key; among equal rows one without ``_delivered`` stays."""
     order = staging.trip_order() + [F.col(_ORIGIN).asc()]
-    w = Window.partitionBy("pickup_date", *staging.TRIP_KEY).orderBy(*order)
-    return both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return staging.keep_lowest(rows, ("pickup_date", *staging.TRIP_KEY), order)
 
 
 @dataclass(frozen=True)
@@ -74,82 +64,124 @@ class TripStore:
                 return None
             raise
 
+    def _by_date(self, name: str) -> DataFrame | None:
+        df = self._read(name)
+        return None if df is None else df.where("surrogate_key IS NOT NULL")  # see _replace_dates
+
     def staged(self) -> DataFrame | None:
-        return self._read("staged_trips")
+        return self._by_date("staged_trips")
 
     def fact(self) -> DataFrame | None:
-        df = self._read("fct_trips")
+        df = self._by_date("fct_trips")
         return None if df is None else df.select(*marts.FACT_COLUMNS)
 
     def daily(self) -> DataFrame | None:
         df = self._read("agg_daily_stats")
         return None if df is None else df.select(*marts.DAILY_COLUMNS)
 
-    def loaded(self) -> set[str]:
-        """Names of the deliveries already applied in full."""
-        log_df = self._read("load_log")
-        return set() if log_df is None else {r.delivery for r in log_df.select("delivery").collect()}
+    def publications(self) -> DataFrame | None:
+        """The daily mart as it was after each load: delivery, number (rising with each load) and its columns."""
+        return self._read("publications")
+
+    def states(self) -> dict[str, str]:
+        """Last recorded state of each delivery: kept, loaded, leaving or withdrawn."""
+        entries = self._read("load_log")
+        return {} if entries is None else {r.delivery: r.state for r in entries.orderBy("number").collect()}
+
+    def _record(self, delivery: str, state: str) -> None:
+        entries = self._read("load_log")
+        number = 1 if entries is None else entries.count() + 1
+        row = self.spark.createDataFrame([(number, delivery, state)], "number int, delivery string, state string")
+        row.write.mode("append").parquet(self.path("load_log"))
 
     def load(self, path: str) -> list[dt.date]:
         """Apply one monthly file; return the pickup dates whose rows changed.
 
-        The file is conformed by position to the raw trip schema. A delivery
-        already in the load log is skipped.
+        The file is conformed by position to the raw trip schema. A delivery that is
+        loaded already is skipped; one that was withdrawn is loaded again.
         """
         delivery = table_name(path)
-        if delivery in self.loaded():
+        self._finish()
+        if self.states().get(delivery) == "loaded":
             log.info("delivery %s already loaded; nothing to do", delivery)
             return []
-        raw = conform(self.spark.read.parquet(path), RAW_TRIP_SCHEMA)
-        changed = self.upsert(stage_delivery(raw), delivery)
-        self.spark.createDataFrame([(delivery, path)], "delivery string, path string").write.mode(
-            "append"
-        ).parquet(self.path("load_log"))
-        return changed
+        return self.upsert(stage_delivery(conform(self.spark.read.parquet(path), RAW_TRIP_SCHEMA)), delivery)
 
     def upsert(self, delivered: DataFrame, delivery: str) -> list[dt.date]:
-        """Merge staged rows into the store; rewrite only dates where a delivered row won.
+        """Keep the staged rows ``delivered`` under a name and bring the tables up to date with them.
 
-        ``delivery`` names the rows; a repeated call with a name resumes that delivery.
+        Calling it again with the same rows gives the same tables and the same dates.
         """
-        ensure_checkpoint_dir(self.spark)
-        if self._read(f"pending_done/{delivery}") is None:
-            self._prepare(delivered, delivery)
-        return self._apply(self._read(f"pending/{delivery}"))
-
-    def _prepare(self, delivered: DataFrame, delivery: str) -> None:
-        """Write the merged rows of every date the delivery touches, then mark them complete."""
-        # Used twice below; kept in memory, and recomputed from the delivery's files if an executor is lost.
-        delivered = delivered.persist()
-        try:
-            touched = [r.pickup_date for r in delivered.select("pickup_date").distinct().collect()]
-            stored = self.staged()
-            if stored is None:
-                stored = delivered.limit(0)
-            else:
-                stored = stored.where(F.col("pickup_date").isin(touched)).select(*delivered.columns)
-            merge_lowest(stored, delivered).write.mode("overwrite").parquet(self.path(f"pending/{delivery}"))
-        finally:
-            delivered.unpersist()
-        self.spark.range(1).write.mode("overwrite").parquet(self.path(f"pending_done/{delivery}"))
-
-    def _apply(self, merged: DataFrame) -> list[dt.date]:
-        changed = [r.pickup_date for r in merged.where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()]
-        if not changed:
+        self._finish(but=delivery)
+        if self.states().get(delivery) not in ("kept", "loaded"):
+            rows = delivered.repartitionByRange("pickup_date", "surrogate_key")
+            rows.write.mode("overwrite").parquet(self.path(f"deliveries/delivery={delivery}"))
+            self._record(delivery, "kept")
+        return self._load(delivery)
+
+    def withdraw(self, delivery: str) -> list[dt.date]:
+        """Take a loaded delivery back; return the pickup dates whose rows changed.
+
+        Its trips fall back to the best row of the other deliveries or go. A delivery
+        that isn't loaded, or was withdrawn before, changes nothing.
+        """
+        self._finish()
+        if self.states().get(delivery) != "loaded":
             return []
-        rewrite = merged.where(F.col("pickup_date").isin(changed)).drop(_ORIGIN)
-        _replace_dates(rewrite, self.path("staged_trips"))
-        self._refresh_fact(changed)
-        self._refresh_daily(changed)
-        log.info("rewrote %d pickup dates", len(changed))
-        return sorted(changed)
+        self._record(delivery, "leaving")
+        return self._leave(delivery)
+
+    def _finish(self, but: str | None = None) -> None:
+        """Finish what a stopped run began."""
+        for delivery, state in self.states().items():
+            if delivery != but and state in ("kept", "leaving"):
+                self._load(delivery) if state == "kept" else self._leave(delivery)
+
+    def _load(self, delivery: str) -> list[dt.date]:
+        changed = self._changed_by(delivery)
+        self._refresh(changed, self._kept(changed, delivery))
+        if self.states()[delivery] != "loaded":
+            daily = self.daily()
+            if daily is not None:
+                published = daily.withColumn("number", F.lit(self._read("load_log").count()))
+                published.coalesce(1).write.mode("overwrite").parquet(self.path(f"publications/delivery={delivery}"))
+            self._record(delivery, "loaded")
+        return changed
+
+    def _leave(self, delivery: str) -> list[dt.date]:
+        changed = self._changed_by(delivery)
+        self._refresh(changed, self._kept(changed, delivery).where(~F.col(_ORIGIN)))
+        self._record(delivery, "withdrawn")
+        return changed
+
+    def _kept(self, dates: list[dt.date], delivery: str) -> DataFrame:
+        """Rows of all deliveries that count, and of ``delivery``, on the dates."""
+        ensure_checkpoint_dir(self.spark)
+        counted = [name for name, state in self.states().items() if state in ("kept", "loaded")]
+        rows = self._read("deliveries").where(F.col("delivery").isin([*counted, delivery]) & F.col("pickup_date").isin(dates))
+        return rows.withColumn(_ORIGIN, F.col("delivery") == delivery).drop("delivery")
+
+    def _changed_by(self, delivery: str) -> list[dt.date]:
+        """Dates on which the delivery holds a winning row that no other delivery has as well."""
+        own = self.spark.read.parquet(self.path(f"deliveries/delivery={delivery}"))
+        touched = [r.pickup_date for r in own.select("pickup_date").distinct().collect()]
+        won = lowest_totals(self._kept(touched, delivery)).where(F.col(_ORIGIN))
+        return sorted(r.pickup_date for r in won.select("pickup_date").distinct().collect())
+
+    def _refresh(self, dates: list[dt.date], rows: DataFrame) -> None:
+        """Work out the dates anew from ``rows``, all that the deliveries hold for them."""
+        if not dates:
+            return
+        _replace_dates(lowest_totals(rows).drop(_ORIGIN), self.path("staged_trips"), dates)
+        self._refresh_fact(dates)
+        self._refresh_daily(dates)
+        log.info("rewrote %d pickup dates", len(dates))
 
     def _refresh_fact(self, dates: list[dt.date]) -> None:
         staged = self.staged().where(F.col("pickup_date").isin(dates)).select("surrogate_key", *staging.STAGED_COLUMNS)
         zones = staging.stage_zones(load_zones(self.spark, self.zones_path))
-        fact = marts.fact_trips(marts.enrich_trips(staged, zones))
         # Computed from the staged table, not from the fact, so it can be written straight back.
-        _replace_dates(fact, self.path("fct_trips"))
+        _replace_dates(marts.fact_trips(marts.enrich_trips(staged, zones)), self.path("fct_trips"), dates)
 
     def _refresh_daily(self, dates: list[dt.date]) -> None:
         """Recompute the changed days from the fact, keep the others, redo the moving average.
@@ -167,13 +199,36 @@ class TripStore:
         daily.coalesce(1).write.mode("overwrite").parquet(self.path("agg_daily_stats"))
 
 
-def _replace_dates(df: DataFrame, path: str) -> None:
-    """Replace the pickup_date folders present in ``df``; other dates stay untouched.
+def restatements(publications: DataFrame) -> DataFrame:
+    """Each published day's trips and revenue beside those of the publication before.
+
+    ``publications`` comes from ``TripStore.publications``. A day that the publication
+    before didn't have, and every day of the first, has NULL there.
+    """
+    # One row per publication: the window has no partition key.
+    order = publications.select("delivery", F.col("number").alias("place")).distinct()
+    order = order.select("delivery", F.row_number().over(Window.orderBy("place")).alias("number"))
+    publications = publications.drop("number").join(order, "delivery")
+    now = publications.select("number", F.col("delivery").alias("after_table"), "day", "trips", "revenue")
+    before = publications.select(
+        (F.col("number") + 1).alias("number"), "day", F.col("trips").alias("previous_trips"), F.col("revenue").alias("previous_revenue")
+    )
+    return now.join(before, ["number", "day"], "left").select(
+        "after_table", "day", "trips", "revenue", "previous_trips", "previous_revenue"
+    )
+
+
+def _replace_dates(df: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Replace the folders of ``dates`` with the rows of ``df``; other dates stay untouched.
 
+    Spark replaces only folders that get a row. Each date therefore gets one row with
+    nothing but the date, which the readers leave out, so a date without trips ends up empty.
     Range-partitioned on date then trip key, so a heavy date is written by several tasks.
     """
+    empty = df.sparkSession.createDataFrame([(d,) for d in dates], "pickup_date date")
     (
-        df.repartitionByRange("pickup_date", "surrogate_key")
+        df.unionByName(empty, allowMissingColumns=True)
+        .repartitionByRange("pickup_date", "surrogate_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_date")

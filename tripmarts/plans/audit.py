@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.operators import audits, staging
-from tripmarts.plans.marts import MARTS_CTE
 from tripmarts.plans.warehouse import input_paths
 from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import RAW_TRIP_COLUMNS, load_months, open_months, schema_drift, table_name
 from tripmarts.sources.zones import ZONE_LOOKUP_SCHEMA, load_zones
 
 # Raw rows tagged with their table, typed as staging types them.
-TAGGED_CTE = MARTS_CTE + """
-, tagged AS (
+TAGGED_CTE = """
+WITH tagged AS (
     SELECT 'trips_2023_01' AS source_table, * FROM trips_2023_01
     UNION ALL SELECT 'trips_2023_02', * FROM trips_2023_02
     UNION ALL SELECT 'trips_2023_03', * FROM trips_2023_03

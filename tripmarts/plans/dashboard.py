@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tripmarts.functions.columns import payment_method, pickup_hour, zone_label
 from tripmarts.operators import dashboard
 from tripmarts.operators.dashboard import TripFilter
-from tripmarts.plans.marts import MARTS_CTE
-from tripmarts.plans.warehouse import marts_for
+from tripmarts.plans.warehouse import Warehouse, marts_for
 from tripmarts.sources.storage import ensure_checkpoint_dir
 
 # Fact trips joined to the dimension under the default dashboard filter.
-FILTERED_CTE = MARTS_CTE + """
-, filtered AS (
+FILTERED_CTE = """
+WITH filtered AS (
     SELECT f.*, d.borough AS d_borough, d.zone AS d_zone
     FROM fct_trips f JOIN dim_zones d ON f.pu_location_id = d.location_id
     WHERE f.pickup_date BETWEEN DATE '2023-01-01' AND (SELECT max(day) FROM agg_daily_stats)
@@ -32,7 +31,7 @@ SELECT CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
 FROM filtered
 """
 
-DASH_DAILY_TREND_SQL = MARTS_CTE + """
+DASH_DAILY_TREND_SQL = """
 SELECT day, trips, revenue FROM agg_daily_stats
 WHERE day BETWEEN DATE '2023-01-01' AND (SELECT max(day) FROM agg_daily_stats)
 """
@@ -56,7 +55,7 @@ SELECT CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, d_borough AS p
 FROM filtered GROUP BY 1, 2
 """
 
-DASH_FILTER_OPTIONS_SQL = MARTS_CTE + """
+DASH_FILTER_OPTIONS_SQL = """
 SELECT DISTINCT borough, DATE '2023-01-01' AS default_start,
        (SELECT max(day) FROM agg_daily_stats) AS default_end
 FROM dim_zones
@@ -133,7 +132,11 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, flt: TripFilter = Tri
     each dataset. The trend comes from the daily mart. Top zones keep the ten
     best positive revenues.
     """
-    wh = marts_for(spark, data_dir)
+    return datasets_of(marts_for(spark, data_dir), flt)
+
+
+def datasets_of(wh: Warehouse, flt: TripFilter = TripFilter()) -> DataFrame:
+    """``dashboard_datasets`` on the marts of one warehouse."""
     filtered = dashboard.filtered_trips(wh.fact(), wh.dimension(), flt)
     keyed = filtered.select(
         zone_label("d_borough", "d_zone").alias("pickup_zone"),
@@ -142,7 +145,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, flt: TripFilter = Tri
         F.col("d_borough").alias("pickup_borough"),
         "passenger_count", "trip_distance", "total_amount", "surrogate_key",
     )
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(wh.spark)
     cells = keyed.groupBy("pickup_zone", "payment_method", "pickup_hour", "pickup_borough").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("surrogate_key").alias("keyed_rows"),

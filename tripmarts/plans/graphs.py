@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.operators import graph
-from tripmarts.plans.marts import MARTS_CTE
 from tripmarts.plans.warehouse import marts_for
 
 # Zones reachable from each other through trips in either direction (transitive closure).
-ZONE_CONNECTED_COMPONENTS_SQL = MARTS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
-, links AS (
+ZONE_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (
     SELECT pu_location_id AS a, do_location_id AS b FROM fct_trips
     UNION SELECT do_location_id, pu_location_id FROM fct_trips
     UNION SELECT pu_location_id, pu_location_id FROM fct_trips

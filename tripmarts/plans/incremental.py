@@ -1,4 +1,4 @@
-"""Incremental loads: monthly deliveries upserted into stored staged trips, fact and daily mart."""
+"""Monthly deliveries loaded into, and taken back from, the stored staged trips, fact and daily mart."""
 
 from __future__ import annotations
 
@@ -6,15 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmarts.operators.incremental import TripStore
-from tripmarts.plans.marts import DAILY_METRICS_SQL, FACT_TRIPS_SQL
+from tripmarts.operators.incremental import TripStore, restatements
 from tripmarts.plans.warehouse import input_paths
 from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import DEFAULT_MONTHS
 
 # Loading every month one by one ends in the same fact and daily mart as a full build.
-INCREMENTAL_MONTH_LOAD_SQL = FACT_TRIPS_SQL
-INCREMENTAL_DAILY_METRICS_SQL = DAILY_METRICS_SQL
+INCREMENTAL_MONTH_LOAD_SQL = "SELECT * FROM fct_trips"
+INCREMENTAL_DAILY_METRICS_SQL = "SELECT * FROM agg_daily_stats"
 
 
 def load_each_month(
@@ -36,3 +35,15 @@ def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart after refreshing only changed days for each monthly delivery."""
     return load_each_month(spark, data_dir).daily().orderBy("day")
+
+
+def withdraw_month_load(spark: SparkSession, data_dir: str, delivery: str = "trips_2023_02") -> DataFrame:
+    """The fact after one faulty delivery is taken back from the three loaded months."""
+    store = load_each_month(spark, data_dir)
+    store.withdraw(delivery)
+    return store.fact()
+
+
+def daily_metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did each day's published trips and revenue change with every later delivery?"""
+    return restatements(load_each_month(spark, data_dir).publications())

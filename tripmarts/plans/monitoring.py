@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.operators import monitors
-from tripmarts.plans.marts import MARTS_CTE
 from tripmarts.plans.warehouse import marts_for
 
 log = logging.getLogger(__name__)
 
-MONITOR_FRESHNESS_SQL = MARTS_CTE + """
+MONITOR_FRESHNESS_SQL = """
 SELECT max(day) AS latest_day,
        CASE WHEN max(day) IS NOT NULL THEN 'ok' ELSE 'empty' END AS status
 FROM agg_daily_stats
@@ -36,15 +35,15 @@ LEFT JOIN agg_daily_stats p ON p.day = CAST(c.day - 1 AS DATE)
 """
 
 MONITOR_VOLUME_ANOMALY_SQL = (
-    MARTS_CTE + ", checked_days AS (SELECT max(day) AS day FROM agg_daily_stats)" + _VOLUME_COMPARISON
+    "WITH checked_days AS (SELECT max(day) AS day FROM agg_daily_stats)" + _VOLUME_COMPARISON
 )
 
 DAILY_VOLUME_ANOMALIES_SQL = (
-    MARTS_CTE + ", checked_days AS (SELECT day FROM agg_daily_stats)" + _VOLUME_COMPARISON
+    "WITH checked_days AS (SELECT day FROM agg_daily_stats)" + _VOLUME_COMPARISON
 )
 
-RUN_MONITORS_SQL = MARTS_CTE + """
-, checked_days AS (SELECT max(day) AS day FROM agg_daily_stats),
+RUN_MONITORS_SQL = """
+WITH checked_days AS (SELECT max(day) AS day FROM agg_daily_stats),
 volume AS (""" + _VOLUME_COMPARISON + """)
 SELECT v.day AS latest_day, 'ok' AS freshness_status, v.status AS anomaly_status, v.change
 FROM volume v WHERE v.day IS NOT NULL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.operators import staging
 from tripmarts.plans.audit import REJECTED_TRIPS_SQL, TAGGED_CTE
-from tripmarts.plans.marts import DAILY_METRICS_SQL, LOAD_MONTHLY_TRIPS_SQL, STAGE_TRIPS_SQL
+from tripmarts.plans.marts import LOAD_MONTHLY_TRIPS_SQL
 from tripmarts.plans.monitoring import DAILY_VOLUME_ANOMALIES_SQL
 from tripmarts.plans.warehouse import input_paths
 from tripmarts.sources.storage import fresh_dir
@@ -19,8 +19,8 @@ from tripmarts.streaming import jobs
 
 # What the streams end with, stated over the input tables.
 STREAMING_RAW_INGEST_SQL = LOAD_MONTHLY_TRIPS_SQL
-STREAMING_TRIP_DEDUP_SQL = STAGE_TRIPS_SQL
-STREAMING_DAILY_METRICS_SQL = DAILY_METRICS_SQL
+STREAMING_TRIP_DEDUP_SQL = "SELECT * FROM stg_taxi_trips"
+STREAMING_DAILY_METRICS_SQL = "SELECT * FROM agg_daily_stats"
 STREAMING_VOLUME_MONITOR_SQL = DAILY_VOLUME_ANOMALIES_SQL
 STREAMING_REJECTED_TRIPS_SQL = REJECTED_TRIPS_SQL
 STREAMING_HOURLY_ZONE_COUNTS_SQL = TAGGED_CTE + """

@@ -170,8 +170,16 @@ _BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Root folder of the marts built from ``data_dir`` by this application."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tripmarts-marts/{_application(spark)}/{digest}"
+    return f"{shared_dir(spark)}/tripmarts-marts/{_application(spark)}/{_digest(data_dir)}"
+
+
+def loads_root(spark: SparkSession, data_dir: str) -> str:
+    """Root folder of the raw tables loaded from ``data_dir``, the same for every application."""
+    return f"{shared_dir(spark)}/tripmarts-loads/{_digest(data_dir)}"
+
+
+def _digest(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def _application(spark: SparkSession) -> str:

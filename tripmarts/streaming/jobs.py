@@ -21,10 +21,11 @@ from __future__ import annotations
 import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmarts.functions.columns import clock_hour
 from tripmarts.operators import audits, monitors, staging
 from tripmarts.operators.incremental import TripStore, stage_delivery
 from tripmarts.sources.storage import ensure_checkpoint_dir
@@ -63,12 +64,6 @@ def _valid_rows(rows: DataFrame) -> DataFrame:
     return staging.valid_trips(typed)
 
 
-def clock_hour(when: str) -> Column:
-    """The start of the hour, from date and hour alone, as the wall clock knows no time zone."""
-    midnight = F.to_date(when).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(when))
-
-
 def hourly_counts(valid: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and clock hour of valid typed rows."""
     return valid.groupBy("pu_location_id", clock_hour("tpep_pickup_datetime").alias("hour_start")).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
