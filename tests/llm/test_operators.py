@@ -281,14 +281,14 @@ def test_template_families_are_compared_in_proportion(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "_stray_links", counting)
     totals = []
-    for size in (60, 120):
+    for size in (150, 300):
         compared.clear()
         rows = families(size)
         docs = spark.createDataFrame(rows, "doc_id long, text string")
         found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs, 3, 80).collect()}
         assert found == {i: i // size * size for i in range(3 * size)}
         totals.append(sum(compared))
-    assert totals[1] <= 3 * max(totals[0], size)
+    assert totals[1] <= 2.5 * max(totals[0], size)
 
 
 def test_repeated_passages_equal_brute_force(spark):

@@ -46,8 +46,10 @@ MAX_SHARED = 8
 VERIFY_COST = 20.0
 #: Classes that may have an element in their prefix and still be compared pair by pair.
 PAIRWISE_LIMIT = 48
+#: So many members with a common difference from their hub are still compared pair by pair.
+FAMILY_LIMIT = 128
 #: Members unlike their hub get hubs of their own so many times; what is still together then is compared pair by pair.
-HUB_DEPTH = 8
+HUB_DEPTH = 4
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -235,7 +237,8 @@ def _hub_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         entries = strays.unionByName(others)
         lists = entries.groupBy("hub", "token").agg(F.sum("stray").alias("strays"), F.sum(1 - F.col("stray")).alias("others"))
         met = stored(entries.join(lists.filter("strays > 0 AND others > 0 AND strays + others > 2"), ["hub", "token"]))
-        long = F.col("strays") * F.col("others") > (PAIRWISE_LIMIT**2 if depth + 1 < HUB_DEPTH else float("inf"))
+        # A few strays may meet any number of others; that grows no faster than the list.
+        long = F.least("strays", "others") > (FAMILY_LIMIT if depth + 1 < HUB_DEPTH else float("inf"))
         links.append(_stray_links(met.filter(~long), described, percent))
         grouped = met.filter(long).select(F.xxhash64("hub", "token").alias("token"), "doc").distinct()
         members = stored(_hub_members(grouped))
