@@ -33,13 +33,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         if now == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = now
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _stars(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u != v").distinct()
-        small = _stars(large)
-        links = stored(
-            small.select(F.col("v").alias("u"), F.col("low").alias("v"))
-            .unionByName(small.select("u", F.col("low").alias("v")))
-            .filter("u != v")
-            .distinct()
-        )
+        # Two rows out of each one, not a union, which would compute the round's joins twice.
+        both = links.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
+        large = _stars(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u != v")
+        small = _stars(large).selectExpr("inline(array(struct(v AS u, low AS v), struct(u, low AS v)))")
+        links = stored(small.filter("u != v").distinct())
     raise RuntimeError(f"components aren't complete after {max_rounds} rounds")
