@@ -399,3 +399,58 @@ def overcharged_trips(staged: DataFrame, min_trips: int = 20, ratio: float = 3.0
         "surrogate_key", "pu_location_id", "do_location_id", "total_amount", "usual_total", "route_trips",
         (F.col("total_amount") / F.col("usual_total")).alias("times_usual"),
     )
+
+
+def shared_rides(staged: DataFrame, max_wait: int = 300) -> DataFrame:
+    """Cab miles saved per day if two trips of one route that start close together shared a cab.
+
+    Trips of a route that follow each other within ``max_wait`` seconds form a run, and in a
+    run the first rides with the second, the third with the fourth and so on, which gives
+    the most shared rides. A pair counts for the day of its first trip.
+
+    Places in a run are counted within a day first. What a run brings along from the days
+    before comes from one row per route and day, so no task holds all trips of a busy route.
+    """
+    route = ["pu_location_id", "do_location_id"]
+    wait = F.make_dt_interval(secs=F.lit(max_wait))
+    in_day = Window.partitionBy(*route, "day").orderBy("at", "surrogate_key")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trips = staged.select(
+        *route, F.to_date("tpep_pickup_datetime").alias("day"), F.col("tpep_pickup_datetime").alias("at"), "surrogate_key", "trip_distance"
+    )
+    placed = trips.select(
+        "*",
+        F.row_number().over(in_day).alias("place"),
+        F.lag("at").over(in_day).alias("previous_at"),
+        F.lead("at").over(in_day).alias("next_at"),
+        F.lead("trip_distance").over(in_day).alias("next_distance"),
+    ).withColumn("run_start", F.max(F.when(F.col("at") > F.col("previous_at") + wait, F.col("place"))).over(so_far))
+
+    days = placed.groupBy(*route, "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.min_by("trip_distance", "place").alias("first_distance"),
+        F.max("run_start").alias("last_start"),
+    )
+    by_day = Window.partitionBy(*route).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    # Places are now counted through all days of the route.
+    opens = F.coalesce(F.col("first_at") > F.lag("last_at").over(by_day) + wait, F.lit(True))
+    days = days.select("*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), opens.alias("opens"))
+    own_start = F.when(F.col("opens"), F.col("before") + 1)
+    days = days.select(
+        *route, "day", "before",
+        F.coalesce(own_start, F.max(F.greatest(own_start, F.col("last_start") + F.col("before"))).over(earlier)).alias("open_start"),
+        F.lead("first_at").over(by_day).alias("day_after_at"),
+        F.lead("first_distance").over(by_day).alias("day_after_distance"),
+    )
+    start = F.coalesce(F.col("run_start") + F.col("before"), "open_start")
+    leads = (F.col("before") + F.col("place") - start) % 2 == 0
+    pairs = leads & (F.coalesce("next_at", "day_after_at") <= F.col("at") + wait)
+    saved = F.least("trip_distance", F.coalesce("next_distance", "day_after_distance"))
+    return placed.join(days, [*route, "day"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.coalesce(pairs, F.lit(False))).alias("shared_rides"),
+        F.coalesce(F.sum(F.when(pairs, saved)), F.lit(0.0)).alias("miles_saved"),
+    )

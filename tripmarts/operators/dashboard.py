@@ -84,6 +84,29 @@ def filtered_trips(fact: DataFrame, dimension: DataFrame, flt: TripFilter = Trip
     return joined.where(flt.predicate())
 
 
+def cells(filtered: DataFrame, *keys: str) -> DataFrame:
+    """Filtered trips counted and summed per zone label, payment label, hour and borough, and per ``keys``.
+
+    All datasets but the trend can be summed up from these cells.
+    """
+    keyed = filtered.select(
+        *keys,
+        zone_label("d_borough", "d_zone").alias("pickup_zone"),
+        payment_method("payment_type").alias("payment_method"),
+        pickup_hour("tpep_pickup_datetime").alias("pickup_hour"),
+        F.col("d_borough").alias("pickup_borough"),
+        "passenger_count", "trip_distance", "total_amount", "surrogate_key",
+    )
+    return keyed.groupBy(*keys, "pickup_zone", "payment_method", "pickup_hour", "pickup_borough").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("surrogate_key").alias("keyed_rows"),
+        F.count("total_amount").alias("totals"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("trip_distance").alias("distance"),
+        F.sum("total_amount").alias("revenue"),
+    )
+
+
 def kpis(filtered: DataFrame) -> DataFrame:
     """One row of headline figures; no matching trip gives 0 trips and NULL elsewhere."""
     return filtered.agg(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, staging
+from tripmarts.operators.summaries import DateSummary
 from tripmarts.sources.storage import ensure_checkpoint_dir
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform, table_name
 from tripmarts.sources.zones import load_zones
@@ -46,11 +47,16 @@ def lowest_totals(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TripStore:
-    """Staged trips, fact and daily mart under ``root``, kept current delivery by delivery."""
+    """Staged trips, fact and daily mart under ``root``, kept current delivery by delivery.
+
+    ``summaries`` are tables with rows per pickup date that are kept beside the fact.
+    Name the same ones whenever the store is opened, or they miss a load's changes.
+    """
 
     spark: SparkSession
     root: str
     zones_path: str
+    summaries: tuple[DateSummary, ...] = ()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -64,9 +70,9 @@ class TripStore:
                 return None
             raise
 
-    def _by_date(self, name: str) -> DataFrame | None:
+    def _by_date(self, name: str, filled: str = "surrogate_key") -> DataFrame | None:
         df = self._read(name)
-        return None if df is None else df.where("surrogate_key IS NOT NULL")  # see _replace_dates
+        return None if df is None else df.where(F.col(filled).isNotNull())  # see _replace_dates
 
     def staged(self) -> DataFrame | None:
         return self._by_date("staged_trips")
@@ -79,6 +85,10 @@ class TripStore:
         df = self._read("agg_daily_stats")
         return None if df is None else df.select(*marts.DAILY_COLUMNS)
 
+    def summary(self, name: str) -> DataFrame | None:
+        """One of the tables kept by pickup date."""
+        return self._by_date(name, "rows")
+
     def publications(self) -> DataFrame | None:
         """The daily mart as it was after each load: delivery, number (rising with each load) and its columns."""
         return self._read("publications")
@@ -174,6 +184,7 @@ class TripStore:
             return
         _replace_dates(lowest_totals(rows).drop(_ORIGIN), self.path("staged_trips"), dates)
         self._refresh_fact(dates)
+        self._refresh_summaries(dates)
         self._refresh_daily(dates)
         log.info("rewrote %d pickup dates", len(dates))
 
@@ -183,6 +194,14 @@ class TripStore:
         # Computed from the staged table, not from the fact, so it can be written straight back.
         _replace_dates(marts.fact_trips(marts.enrich_trips(staged, zones)), self.path("fct_trips"), dates)
 
+    def _refresh_summaries(self, dates: list[dt.date]) -> None:
+        if not self.summaries:
+            return
+        dimension = marts.zone_dimension(staging.stage_zones(load_zones(self.spark, self.zones_path)))
+        changed = self.fact().where(F.col("pickup_date").isin(dates))
+        for summary in self.summaries:
+            _replace_dates(summary.of(changed, dimension), self.path(summary.name), dates, "rows")
+
     def _refresh_daily(self, dates: list[dt.date]) -> None:
         """Recompute the changed days from the fact, keep the others, redo the moving average.
 
@@ -218,17 +237,18 @@ def restatements(publications: DataFrame) -> DataFrame:
     )
 
 
-def _replace_dates(df: DataFrame, path: str, dates: list[dt.date]) -> None:
+def _replace_dates(df: DataFrame, path: str, dates: list[dt.date], filled: str = "surrogate_key") -> None:
     """Replace the folders of ``dates`` with the rows of ``df``; other dates stay untouched.
 
     Spark replaces only folders that get a row. Each date therefore gets one row with
     nothing but the date, which the readers leave out, so a date without trips ends up empty.
-    Range-partitioned on date then trip key, so a heavy date is written by several tasks.
+    Range-partitioned on date, then ``filled``, a column that is never NULL in ``df``, so a
+    heavy date is written by several tasks.
     """
     empty = df.sparkSession.createDataFrame([(d,) for d in dates], "pickup_date date")
     (
         df.unionByName(empty, allowMissingColumns=True)
-        .repartitionByRange("pickup_date", "surrogate_key")
+        .repartitionByRange("pickup_date", filled)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_date")

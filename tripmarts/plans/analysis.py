@@ -328,3 +328,8 @@ def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_overcharge_review(spark: SparkSession, data_dir: str, min_trips: int = 20, ratio: float = 3.0) -> DataFrame:
     """Which trips cost far more than is usual between their two zones?"""
     return analytics.overcharged_trips(marts_for(spark, data_dir).staged_trips(), min_trips, ratio)
+
+
+def shared_ride_savings(spark: SparkSession, data_dir: str, max_wait: int = 300) -> DataFrame:
+    """How many cab miles would sharing cabs save each day?"""
+    return analytics.shared_rides(marts_for(spark, data_dir).staged_trips(), max_wait)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.operators import approx
+from tripmarts.operators import approx, summaries
 from tripmarts.plans.warehouse import input_paths, marts_for
+from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import open_months, table_name
 
 
@@ -42,3 +46,22 @@ def heavy_hitter_routes(spark: SparkSession, data_dir: str, min_share: float = 0
 def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """About ``fraction`` of the fact trips of every pickup borough."""
     return approx.stratified_sample(marts_for(spark, data_dir).fact(), "pu_borough", fraction)
+
+
+def whole_weeks(first: dt.date = dt.date(2023, 1, 2), last: dt.date = dt.date(2023, 3, 26)) -> list[tuple[dt.date, dt.date]]:
+    """Every range of whole weeks from ``first``, a Monday, to ``last``, a Sunday."""
+    mondays = [first + dt.timedelta(weeks=k) for k in range(((last - first).days + 1) // 7)]
+    return [(start, end + dt.timedelta(days=6)) for start in mondays for end in mondays if start <= end]
+
+
+def date_range_trip_stats(
+    spark: SparkSession, data_dir: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """How many trips and routes does each date range have, and what do its trips usually cost?
+
+    One summary per pickup date is stored; every range is answered from these.
+    """
+    path = fresh_dir(spark, "trip-sketches")
+    summaries.trip_sketches(marts_for(spark, data_dir).fact()).write.parquet(path)
+    asked = spark.createDataFrame(whole_weeks() if ranges is None else list(ranges), "start_day date, end_day date")
+    return summaries.range_stats(spark.read.parquet(path), asked)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import payment_method, pickup_hour, zone_label
 from tripmarts.operators import dashboard
 from tripmarts.operators.dashboard import TripFilter
 from tripmarts.plans.warehouse import Warehouse, marts_for
@@ -137,23 +136,13 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, flt: TripFilter = Tri
 
 def datasets_of(wh: Warehouse, flt: TripFilter = TripFilter()) -> DataFrame:
     """``dashboard_datasets`` on the marts of one warehouse."""
-    filtered = dashboard.filtered_trips(wh.fact(), wh.dimension(), flt)
-    keyed = filtered.select(
-        zone_label("d_borough", "d_zone").alias("pickup_zone"),
-        payment_method("payment_type").alias("payment_method"),
-        pickup_hour("tpep_pickup_datetime").alias("pickup_hour"),
-        F.col("d_borough").alias("pickup_borough"),
-        "passenger_count", "trip_distance", "total_amount", "surrogate_key",
-    )
     ensure_checkpoint_dir(wh.spark)
-    cells = keyed.groupBy("pickup_zone", "payment_method", "pickup_hour", "pickup_borough").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("surrogate_key").alias("keyed_rows"),
-        F.count("total_amount").alias("totals"),
-        F.sum("passenger_count").alias("passengers"),
-        F.sum("trip_distance").alias("distance"),
-        F.sum("total_amount").alias("revenue"),
-    ).checkpoint()
+    cells = dashboard.cells(dashboard.filtered_trips(wh.fact(), wh.dimension(), flt)).checkpoint()
+    return datasets_from(cells, wh.daily(), flt)
+
+
+def datasets_from(cells: DataFrame, daily: DataFrame, flt: TripFilter = TripFilter()) -> DataFrame:
+    """``dashboard_datasets`` from the filtered trips' cells and the daily mart."""
     sets = cells.groupingSets(
         [["pickup_zone"], ["payment_method"], ["pickup_hour", "pickup_borough"], []],
         "pickup_zone", "payment_method", "pickup_hour", "pickup_borough",
@@ -195,7 +184,7 @@ def datasets_of(wh: Warehouse, flt: TripFilter = TripFilter()) -> DataFrame:
         F.lit("demand").alias("dataset"), F.col("pickup_borough").alias("item"), "pickup_hour",
         F.lit("total_trips").alias("metric"), F.col("rows").cast("double").alias("value"),
     )
-    trend_rows = dashboard.trend(wh.daily(), flt).select(
+    trend_rows = dashboard.trend(daily, flt).select(
         F.lit("trend").alias("dataset"), F.col("day").cast("string").alias("item"),
         F.lit(None).cast("bigint").alias("pickup_hour"),
         F.inline(F.array(
