@@ -359,30 +359,33 @@ def zone_balance(staged: DataFrame) -> DataFrame:
     return net.withColumn("day_balance", F.sum("net").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
-def usual_totals(staged: DataFrame) -> DataFrame:
-    """Per route its trips and its usual charge: the lowest total that at least half of its trips don't exceed.
+def lower_medians(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per group its number of rows, ``trips``, and ``median``: the lowest value that at least half of them don't exceed.
 
-    A first count by whole dollars finds the dollar that holds the median; only the
-    trips of that dollar are then counted by their exact totals. So no task has to
-    hold or sort all trips of a busy route.
+    A first count by whole units finds the unit that holds the median; only the rows
+    of that unit are then counted by their exact values. So no task has to hold or
+    sort all rows of a large group.
     """
-    route = ["pu_location_id", "do_location_id"]
-    dollar = F.floor("total_amount").alias("dollar")
-    dollars = staged.groupBy(*route, dollar).agg(F.count(F.lit(1)).alias("trips"))
-    whole = Window.partitionBy(*route)
-    up_to = whole.orderBy("dollar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = dollars.select(
-        *route, "dollar", "trips", F.sum("trips").over(up_to).alias("reached"), F.sum("trips").over(whole).alias("route_trips")
-    )
-    rank = F.ceil(F.col("route_trips") / 2)
-    median_dollar = placed.where((F.col("reached") >= rank) & (F.col("reached") - F.col("trips") < rank)).select(
-        *route, "dollar", "route_trips", (rank - (F.col("reached") - F.col("trips"))).alias("rank")
-    )
-    near = staged.select(*route, dollar, "total_amount").join(bounded_broadcast(median_dollar), [*route, "dollar"])
-    exact = near.groupBy(*route, "route_trips", "rank", "total_amount").agg(F.count(F.lit(1)).alias("trips"))
-    rising = whole.orderBy("total_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = exact.withColumn("reached", F.sum("trips").over(rising)).where("reached >= rank")
-    return reached.groupBy(*route, "route_trips").agg(F.min("total_amount").alias("usual_total"))
+    unit = F.floor(value).alias("unit")
+    units = rows.groupBy(*group, unit).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    up_to = whole.orderBy("unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = units.select(*group, "unit", "n", F.sum("n").over(up_to).alias("reached"), F.sum("n").over(whole).alias("trips"))
+    rank = F.ceil(F.col("trips") / 2)
+    median_unit = placed.where((F.col("reached") >= rank) & (F.col("reached") - F.col("n") < rank)).select(
+        *group, "unit", "trips", (rank - (F.col("reached") - F.col("n"))).alias("rank")
+    )
+    near = rows.select(*group, unit, F.col(value).alias("value")).join(bounded_broadcast(median_unit), [*group, "unit"])
+    exact = near.groupBy(*group, "trips", "rank", "value").agg(F.count(F.lit(1)).alias("n"))
+    rising = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = exact.withColumn("reached", F.sum("n").over(rising)).where("reached >= rank")
+    return reached.groupBy(*group, "trips").agg(F.min("value").alias("median"))
+
+
+def usual_totals(staged: DataFrame) -> DataFrame:
+    """Per route its trips and its usual charge, the lower median of its totals."""
+    medians = lower_medians(staged, ["pu_location_id", "do_location_id"], "total_amount")
+    return medians.withColumnsRenamed({"trips": "route_trips", "median": "usual_total"})
 
 
 def overcharged_trips(staged: DataFrame, min_trips: int = 20, ratio: float = 3.0) -> DataFrame:

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmarts.operators.analytics import lower_medians
 from tripmarts.sources.storage import ensure_checkpoint_dir, fits_broadcast
 
 log = logging.getLogger(__name__)
@@ -169,3 +170,40 @@ def connected_components(fact: DataFrame, max_iter: int = 1000, block: int = 5)
     else:
         raise RuntimeError(f"{changed} labels still change after {done} steps")
     return labels.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("component"))
+
+
+def zone_distances(staged: DataFrame, min_trips: int = 3) -> DataFrame:
+    """Driving distance between every two zones that trips connect, in either direction.
+
+    Zones with at least ``min_trips`` trips between them are linked, at the lower median
+    of these trips' distances. Other pairs get the length of the shortest chain of links;
+    pairs that no chain joins are left out.
+
+    Every round joins the chains that became shorter in the last one with all chains, so
+    the links that a chain may have double each time.
+    """
+    ensure_checkpoint_dir(staged.sparkSession)
+    zones = ("pu_location_id", "do_location_id")
+    between = staged.where("pu_location_id != do_location_id").select(
+        F.least(*zones).alias("zone_a"), F.greatest(*zones).alias("zone_b"), "trip_distance"
+    )
+    direct = lower_medians(between, ["zone_a", "zone_b"], "trip_distance").checkpoint()
+    links = direct.where(F.col("trips") >= min_trips).select("zone_a", "zone_b", F.col("median").alias("miles"))
+    chains = links.withColumn("shorter", F.lit(True))
+    while not chains.where("shorter").isEmpty():
+        ways = chains.selectExpr("inline(array(struct(zone_a AS a, zone_b AS b, miles, shorter), struct(zone_b AS a, zone_a AS b, miles, shorter)))")
+        new, old = ways.where("shorter").alias("n"), ways.alias("o")
+        longer = new.join(old, (F.col("n.b") == F.col("o.a")) & (F.col("n.a") != F.col("o.b"))).select(
+            F.least("n.a", "o.b").alias("zone_a"), F.greatest("n.a", "o.b").alias("zone_b"),
+            (F.col("n.miles") + F.col("o.miles")).alias("miles"), F.lit(None).cast("double").alias("known"),
+        )
+        known = chains.select("zone_a", "zone_b", "miles", F.col("miles").alias("known"))
+        best = longer.unionByName(known).groupBy("zone_a", "zone_b").agg(F.min("miles").alias("miles"), F.max("known").alias("known"))
+        # Sums of the same links in another order differ by less than this.
+        chains = best.select(
+            "zone_a", "zone_b", "miles", F.coalesce(F.col("miles") < F.col("known") - 1e-9, F.lit(True)).alias("shorter")
+        ).checkpoint()
+    linked = F.when(F.col("trips") >= min_trips, F.col("median"))
+    return chains.join(direct, ["zone_a", "zone_b"], "left").select(
+        "zone_a", "zone_b", F.coalesce(linked, "miles").alias("miles"), F.coalesce("trips", F.lit(0)).alias("direct_trips")
+    )

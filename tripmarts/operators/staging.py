@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmarts.functions.columns import (
+    ACCEPTED_BOROUGHS,
     FIRST_ZONE_ID,
     LAST_ZONE_ID,
     is_blank,
@@ -209,3 +210,23 @@ def stage_zones(raw_zones: DataFrame) -> DataFrame:
         & F.col("borough").isNotNull()
         & ~is_blank("borough")
     )
+
+
+def repair_zones(raw_zones: DataFrame) -> DataFrame:
+    """The raw zone lookup with one row per id, accepted boroughs only and no id of the range missing.
+
+    A borough that differs from an accepted one by case or white space takes its spelling;
+    any other, NULL and blank included, becomes 'Unknown'. Of several rows with one id the
+    first by borough, zone and service zone stays, NULL last. Other text is kept as stored.
+    Repairing a repaired lookup changes nothing.
+    """
+    # (?U) makes \s match white space of every script.
+    spelled = F.lower(F.trim(F.regexp_replace("Borough", r"(?U)\s+", " ")))
+    accepted = [F.when(spelled == b.lower(), b) for b in ACCEPTED_BOROUGHS]
+    rows = raw_zones.withColumn("Borough", F.coalesce(*accepted, F.lit("Unknown")))
+    order = [part for c in ("Zone", "service_zone") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = rows.groupBy("LocationID").agg(F.min(F.struct("Borough", *order)).alias("row"))
+    listed = first.select("LocationID", "row.Borough", "row.Zone", "row.service_zone")
+    ids = raw_zones.sparkSession.range(FIRST_ZONE_ID, LAST_ZONE_ID + 1).toDF("LocationID")
+    missing = ids.join(listed, "LocationID", "left_anti").withColumn("Borough", F.lit("Unknown"))
+    return listed.unionByName(missing, allowMissingColumns=True)

@@ -31,3 +31,8 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone with the smallest zone id of its connected component."""
     return graph.connected_components(marts_for(spark, data_dir).fact())
+
+
+def zone_distance_matrix(spark: SparkSession, data_dir: str, min_trips: int = 3) -> DataFrame:
+    """How far is it by cab between every two zones?"""
+    return graph.zone_distances(marts_for(spark, data_dir).staged_trips(), min_trips)
