@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from tripmarts.operators import quality
 from tripmarts.operators.incremental import TripStore, stage_delivery
 from tripmarts.plans import incremental
-from tripmarts.plans.marts import daily_metrics, fact_trips
-from tripmarts.plans.warehouse import input_paths
+from tripmarts.plans.marts import DECLARED_CHECKS, check_tables, daily_metrics, fact_trips
+from tripmarts.plans.warehouse import build_warehouse, input_paths
 from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform
 
@@ -90,6 +92,42 @@ def test_restatements(spark, small_dir, expected):
     assert days[0] <= days[1] <= days[2]
 
 
+def _report(frame):
+    return {(r.model, r.column, r.check): (r.failures, r.passed) for r in frame.collect()}
+
+
+def test_checks_after_each_load_equal_a_full_check(spark, small_dir, monkeypatch):
+    """March stops before its report is written and is loaded again; a repeated zone row makes checks fail."""
+    trips, zones = input_paths(small_dir)
+    lookup = fresh_dir(spark, "zones")
+    rows = spark.read.parquet(zones)
+    busy = rows.where("LocationID IN (132, 161)")
+    rows.where("LocationID <> 237").unionByName(busy).write.parquet(lookup)
+    store = TripStore(spark, fresh_dir(spark, "checked"), lookup, checks=DECLARED_CHECKS)
+    for count, path in enumerate(trips, 1):
+        if count == 3:
+            stopped_at(monkeypatch, "check_report", lambda: store.load(path))
+        store.load(path)
+        store.load(path)
+        built = build_warehouse(spark, trips[:count], lookup, fresh_dir(spark, "built"))
+        expected = _report(quality.run_checks(check_tables(built), DECLARED_CHECKS))
+        kept = store.check_reports().where(F.col("delivery") == f"trips_2023_0{count}")
+        assert _report(kept) == expected and kept.count() == 16
+        assert expected["fct_trips", "surrogate_key", "unique"][0] > 0
+        assert expected["fct_trips", "pu_location_id", "relationships"][0] > 0
+    store.withdraw("trips_2023_03")
+    two = store.check_reports().where("delivery = 'trips_2023_02'")
+    assert _report(store.check_report()) == _report(two)
+
+
+def test_checks_without_trips(spark, small_dir):
+    trips, zones = input_paths(small_dir)
+    store = TripStore(spark, fresh_dir(spark, "empty"), zones, checks=DECLARED_CHECKS)
+    store.upsert(stage_delivery(conform(spark.read.parquet(trips[0]).limit(0), RAW_TRIP_SCHEMA)), "nothing")
+    report = _report(store.check_reports())
+    assert len(report) == 16 and report["fct_trips", "surrogate_key", "unique"] == (0, True)
+
+
 def test_only_touched_dates_rewritten(spark, small_dir):
     trips, zones = input_paths(small_dir)
     store = TripStore(spark, fresh_dir(spark, "dates"), zones)

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmarts.operators import marts, staging
+from tripmarts.operators import marts, quality, staging
 from tripmarts.operators.summaries import DateSummary
 from tripmarts.sources.storage import ensure_checkpoint_dir
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform, table_name
@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 _ORIGIN = "_delivered"
 
+# Checked tables that are stored by pickup date, and their folders; the others are small and checked as a whole.
+_TRIP_TABLES = {"stg_taxi_trips": "staged_trips", "fct_trips": "fct_trips"}
+
 
 def stage_delivery(raw: DataFrame) -> DataFrame:
     """Stage one delivery: type, filter, keep the lowest total per key; add pickup_date."""
@@ -50,13 +53,16 @@ class TripStore:
     """Staged trips, fact and daily mart under ``root``, kept current delivery by delivery.
 
     ``summaries`` are tables with rows per pickup date that are kept beside the fact.
-    Name the same ones whenever the store is opened, or they miss a load's changes.
+    With ``checks``, the results of the trip tables' checks are kept per pickup date as well,
+    and each load leaves a report. Name the same ones whenever the store is opened, or they
+    miss a load's changes.
     """
 
     spark: SparkSession
     root: str
     zones_path: str
     summaries: tuple[DateSummary, ...] = ()
+    checks: tuple[quality.Check, ...] = ()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -93,6 +99,26 @@ class TripStore:
         """The daily mart as it was after each load: delivery, number (rising with each load) and its columns."""
         return self._read("publications")
 
+    def check_reports(self) -> DataFrame | None:
+        """The report of all checks after each load: delivery, model, column, check, failures, passed."""
+        return self._read("check_reports")
+
+    def check_report(self) -> DataFrame:
+        """All checks on what is loaded now, from the kept results and the small tables.
+
+        Results per date add up: a trip key holds the pickup time, so equal keys always
+        fall on one date.
+        """
+        zones = staging.stage_zones(load_zones(self.spark, self.zones_path))
+        small = {"stg_taxi_zones": zones, "dim_zones": marts.zone_dimension(zones)}
+        daily, kept = self.daily(), self._by_date("check_results", "failures")
+        if daily is not None:
+            small["agg_daily_stats"] = daily
+        parts = quality.run_checks(small, [c for c in self.checks if c.model in small])
+        if kept is not None:
+            parts = parts.unionByName(kept.drop("pickup_date"))
+        return quality.combined_report(parts, self.checks)
+
     def states(self) -> dict[str, str]:
         """Last recorded state of each delivery: kept, loaded, leaving or withdrawn."""
         entries = self._read("load_log")
@@ -155,6 +181,9 @@ class TripStore:
             if daily is not None:
                 published = daily.withColumn("number", F.lit(self._read("load_log").count()))
                 published.coalesce(1).write.mode("overwrite").parquet(self.path(f"publications/delivery={delivery}"))
+            if self.checks:
+                report = self.check_report().coalesce(1)
+                report.write.mode("overwrite").parquet(self.path(f"check_reports/delivery={delivery}"))
             self._record(delivery, "loaded")
         return changed
 
@@ -185,6 +214,7 @@ class TripStore:
         _replace_dates(lowest_totals(rows).drop(_ORIGIN), self.path("staged_trips"), dates)
         self._refresh_fact(dates)
         self._refresh_summaries(dates)
+        self._refresh_checks(dates)
         self._refresh_daily(dates)
         log.info("rewrote %d pickup dates", len(dates))
 
@@ -202,6 +232,15 @@ class TripStore:
         for summary in self.summaries:
             _replace_dates(summary.of(changed, dimension), self.path(summary.name), dates, "rows")
 
+    def _refresh_checks(self, dates: list[dt.date]) -> None:
+        checks = [c for c in self.checks if c.model in _TRIP_TABLES]
+        if not checks:
+            return
+        changed = {name: self._by_date(folder).where(F.col("pickup_date").isin(dates)) for name, folder in _TRIP_TABLES.items()}
+        dimension = marts.zone_dimension(staging.stage_zones(load_zones(self.spark, self.zones_path)))
+        results = quality.run_checks(changed | {"dim_zones": dimension}, checks, by=["pickup_date"])
+        _replace_dates(results, self.path("check_results"), dates, "failures")
+
     def _refresh_daily(self, dates: list[dt.date]) -> None:
         """Recompute the changed days from the fact, keep the others, redo the moving average.
 

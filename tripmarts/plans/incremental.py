@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tripmarts.operators.dashboard import TripFilter
 from tripmarts.operators.incremental import TripStore, restatements
+from tripmarts.operators.quality import Check
 from tripmarts.operators.summaries import DASHBOARD_CELLS, DateSummary
 from tripmarts.plans.dashboard import datasets_from
+from tripmarts.plans.marts import DECLARED_CHECKS
 from tripmarts.plans.warehouse import input_paths
 from tripmarts.sources.storage import fresh_dir
 from tripmarts.sources.trips import DEFAULT_MONTHS
@@ -37,10 +39,11 @@ def load_each_month(
     months: Sequence[str] = DEFAULT_MONTHS,
     root: str | None = None,
     summaries: tuple[DateSummary, ...] = (),
+    checks: tuple[Check, ...] = (),
 ) -> TripStore:
     """Apply the monthly files of ``data_dir`` one run each, in the given order."""
     trips, zones = input_paths(data_dir, months)
-    store = TripStore(spark, root or fresh_dir(spark, "incremental"), zones, summaries)
+    store = TripStore(spark, root or fresh_dir(spark, "incremental"), zones, summaries, checks)
     for path in trips:
         store.load(path)
     return store
@@ -68,6 +71,16 @@ def daily_metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(load_each_month(spark, data_dir).publications())
 
 
+def incremental_dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the sixteen checks fail after each monthly load?
+
+    A load rechecks only the pickup dates whose trips it changed. A failed check is
+    reported and doesn't stop the next load.
+    """
+    reports = load_each_month(spark, data_dir, checks=DECLARED_CHECKS).check_reports()
+    return reports.select(F.col("delivery").alias("after_table"), "model", "column", "check", "failures", "passed")
+
+
 def dashboard_any_filter(
     spark: SparkSession, data_dir: str, filters: Mapping[str, TripFilter] = SAVED_FILTERS
 ) -> DataFrame:
