@@ -20,6 +20,9 @@ from tripmarts.operators import staging
 
 SOURCE = "source_table"
 
+#: Registers of a column's distinct-count sketch as a power of two: a standard error of 0.8 %.
+PROFILE_SKETCH_BITS = 14
+
 
 def typed_with_source(tagged_raw: DataFrame) -> DataFrame:
     """Staged typing of raw rows that carry a ``source_table`` column."""
@@ -50,12 +53,19 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(typed_valid: DataFrame) -> DataFrame:
-    """Trip keys reported more than once among valid typed rows, with how the copies differ."""
-    row = F.struct(*staging.STAGED_COLUMNS)
-    grouped = typed_valid.groupBy(*staging.TRIP_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(row).alias("distinct_rows"),
-        F.count_distinct("total_amount").alias("distinct_totals"),
+    """Trip keys reported more than once among valid typed rows, with how the copies differ.
+
+    Equal rows are counted first, then equal totals, then keys: copies collapse before
+    each shuffle, and no row is multiplied for a distinct count.
+    """
+    rows = typed_valid.groupBy(*staging.STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = rows.groupBy(*staging.TRIP_KEY, "total_amount").agg(
+        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")
+    )
+    grouped = totals.groupBy(*staging.TRIP_KEY).agg(
+        F.sum("_copies").alias("copies"),
+        F.sum("_rows").alias("distinct_rows"),
+        F.count("total_amount").alias("distinct_totals"),
         F.min("total_amount").alias("min_total"),
         F.max("total_amount").alias("max_total"),
     )
@@ -107,20 +117,23 @@ def pickups_against_month(raw: DataFrame, table: str) -> DataFrame:
 def refund_matches(typed_tagged: DataFrame) -> DataFrame:
     """Each row with a negative total and how many rows of its trip carry the opposite total.
 
-    Rows are first counted per (trip key, total); only the refund rows then
-    look up their opposite amount, with NULL-safe key equality.
+    Only rows that carry the opposite total of some refund of their trip are counted,
+    with NULL-safe key equality. Refunds are few, so Spark can filter the large side by
+    their keys before it is shuffled.
     """
     key_cols = list(staging.TRIP_KEY)
-    counts = typed_tagged.groupBy(*key_cols, "total_amount").agg(F.count(F.lit(1)).alias("matched_rows"))
     refunds = typed_tagged.where(F.col("total_amount") < 0).select(
         SOURCE, *key_cols, "total_amount", "payment_type"
     )
-    r, c = refunds.alias("r"), counts.alias("c")
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key_cols],
-    ) & (F.col("c.total_amount") == -F.col("r.total_amount"))
-    joined = r.join(c, cond, "left")
+
+    def opposite(refund: str, other: str) -> Column:
+        same_trip = [F.col(f"{refund}.{k}").eqNullSafe(F.col(f"{other}.{k}")) for k in key_cols]
+        return reduce(lambda a, b: a & b, same_trip) & (F.col(f"{other}.total_amount") == -F.col(f"{refund}.total_amount"))
+
+    charged = typed_tagged.where(F.col("total_amount") > 0).select(*key_cols, "total_amount")
+    wanted = charged.alias("t").join(refunds.alias("r"), opposite("r", "t"), "left_semi")
+    counts = wanted.groupBy(*key_cols, "total_amount").agg(F.count(F.lit(1)).alias("matched_rows"))
+    joined = refunds.alias("r").join(counts.alias("c"), opposite("r", "c"), "left")
     return joined.select(
         F.col(f"r.{SOURCE}").alias(SOURCE),
         staging.surrogate_key(*[F.col(f"r.{k}") for k in key_cols]).alias("surrogate_key"),
@@ -188,52 +201,40 @@ def zone_issues(zones: DataFrame) -> DataFrame:
 def column_profile(table: str, df: DataFrame, exact: bool = True) -> DataFrame:
     """Rows, NULLs and distinct values of every column of ``df``.
 
-    Each row is unfolded into one (column, value) pair per column, so every
-    column is profiled by the same aggregation and nothing is expanded per
-    distinct count. Exact: values are compared by their text form (numbers
-    first normalised so -0.0 equals 0.0) and deduplicated with partial
-    aggregation. Approximate: values are hashed and counted by bucketed
-    HyperLogLog sketches, so no value is shuffled.
+    Rows and NULLs are counted in one aggregation. Exact distinct counts unfold each row
+    into one (column, value) pair per column and deduplicate these with partial
+    aggregation; values are compared by their text form (numbers first normalised so
+    -0.0 equals 0.0). Approximate ones keep one sketch per column in that same
+    aggregation, so no value is shuffled.
     """
-    from tripmarts.operators.approx import bucketed_distinct
 
     def value(name: str) -> Column:
         c = F.col(f"`{name}`")
         if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
             c = c + F.lit(0.0)
-        return c.cast("string") if exact else F.xxhash64(c)
-
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.when(F.col(f"`{name}`").isNotNull(), value(name)).alias("value"),
-            )
-            for name in df.columns
-        ]
-    )
-    unfolded = df.select(F.inline(pairs))
-    counts = unfolded.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-    )
-    if exact:
-        name = "distinct_count"
-        distinct = (
-            unfolded.where(F.col("value").isNotNull())
-            .select("column_name", "value")
-            .distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias(name))
-        )
-    else:
-        name = "approx_distinct"
-        distinct = bucketed_distinct(unfolded, ["column_name"], "value").withColumnRenamed("approx_distinct", name)
+        return c.cast("string") if exact else F.when(c.isNotNull(), F.xxhash64(c))
+
+    def entry(name: str, number: int) -> Column:
+        fields = [F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f"_n{number}")).alias("null_count")]
+        return F.struct(*fields, *([] if exact else [F.hll_sketch_estimate(f"_s{number}").alias("approx_distinct")]))
+
+    measures = [F.count(F.lit(1)).alias("_rows")]
+    for number, name in enumerate(df.columns):
+        measures.append(F.count(f"`{name}`").alias(f"_n{number}"))
+        if not exact:
+            measures.append(F.hll_sketch_agg(value(name), PROFILE_SKETCH_BITS).alias(f"_s{number}"))
+    counts = df.agg(*measures).select(F.inline(F.array(*(entry(name, k) for k, name in enumerate(df.columns)))))
+    if not exact:
+        return counts.select(F.lit(table).alias("source_table"), "*")
+    pairs = [F.struct(F.lit(name).alias("column_name"), value(name).alias("value")) for name in df.columns]
+    values = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     return counts.join(distinct, "column_name", "left").select(
         F.lit(table).alias("source_table"),
         "column_name",
         "row_count",
         "null_count",
-        F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
     )
 
 
