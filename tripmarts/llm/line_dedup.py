@@ -160,7 +160,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``min_words`` words stay. removed_spans lists
     what was cut as (start, length) in characters of the original text, for a whole
     line with the following line feed; it is empty where nothing was cut. Null and
-    empty texts stay as they are. A column named removed_spans in ``docs`` is replaced.
+    empty texts stay as they are. Equal rows with one doc_id count as one document. A
+    column named removed_spans in ``docs`` is replaced.
     """
     cuts = (
         repeated_passages(docs, min_words)

@@ -109,11 +109,13 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
-    ``taken`` is the result of ``mix_sources`` on the same ``docs``, whose
-    doc_id must be unique. Columns and types are those of ``docs``. Texts stay
-    whole: a share of a text, which at most one document per source has, counts
-    as a repetition from one half on, and always if it is the text's only one.
+    ``taken`` is the result of ``mix_sources`` on the same ``docs``. Columns and
+    types are those of ``docs``. Texts stay whole: a share of a text, which at
+    most one document per source has, counts as a repetition from one half on,
+    and always if it is the text's only one. Rows with one doc_id are all
+    repeated equally often, by their common share. Documents without words go.
     """
+    taken = taken.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
     share = taken.filter("taken > 0").select(
         F.col("doc_id").alias("taken_id"),
         F.greatest(F.round(F.col("taken") / F.col("size")), F.lit(1)).cast("int").alias("repetitions"),
