@@ -23,6 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripmarts.llm.text import stored
+from tripmarts.sources.storage import bounded_broadcast
 
 BUCKET_ROWS = 8192
 QUERY_BLOCK = 2048
@@ -113,18 +114,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     )
     blocks = max(1, ceil(buckets.filter(is_query).count() / QUERY_BLOCK))
     queries = buckets.filter(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    copies = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     longest = buckets.groupBy("size", "bucket").agg(F.max("length").alias("longest"))
     first = longest.groupBy("size").agg(F.min("bucket").alias("bucket"))
 
-    def matches(asked: DataFrame, among: DataFrame) -> DataFrame:
+    def matches(asked: DataFrame) -> DataFrame:
         keys = ["size", "bucket", "block"]
+        # A bucket is copied only to the blocks with a query that it could answer.
+        among = buckets.join(bounded_broadcast(stored(asked.select(*keys).distinct())), ["size", "bucket"])
         asked = asked.select(*(F.col(c).alias(c) for c in asked.columns))  # columns apart from those of ``among``
         return asked.groupBy(*keys).cogroup(among.groupBy(*keys)).applyInArrow(_search(k), _MATCHES)
 
     columns = ["vec_id", "x", "size", "length", "block"]
     opening = queries.select(*columns, F.lit(0.0).alias("bound")).join(first, "size")
-    opened = stored(matches(opening, copies.join(first, ["size", "bucket"], "left_semi")))
+    opened = stored(matches(opening))
     bounds = _best(opened, k).filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("bound"))
     later = longest.join(first, ["size", "bucket"], "left_anti")
     asked = (
@@ -135,4 +137,4 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         .filter(F.col("length") * F.col("longest") >= F.col("bound") * (1 - 1e-9))
         .drop("longest")
     )
-    return _best(opened.unionByName(matches(asked, copies)), k).select("query_id", "rank", "vec_id", "score")
+    return _best(opened.unionByName(matches(asked)), k).select("query_id", "rank", "vec_id", "score")
