@@ -312,3 +312,14 @@ def test_repeated_passages_equal_brute_force(spark):
     for row in line_dedup.repeated_passages(docs).collect():
         found[row.doc_id] |= set(range(row.span >> 32, (row.span & 0xFFFFFFFF) + 1))
     assert found == expected
+
+
+def test_passages_are_shuffled_once_and_not_stored(spark):
+    rows = [(k, "\n".join(f"Line {n % 9} of {k % 5} has just enough words to be compared here." for n in range(k % 12))) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = line_dedup.repeated_passages(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The dealing out above and the shuffle by digest.
+    assert plan.count("Exchange") == 2 and "MapInArrow" in plan
+    together = line_dedup.repeated_passages(docs.coalesce(1))
+    assert found.count() > 0 and sorted(found.collect()) == sorted(together.collect())

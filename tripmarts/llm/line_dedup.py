@@ -11,11 +11,11 @@ To find passages of any length, the shortest long enough one is looked up from
 each sentence on, forwards and backwards, and so is each line. Together these
 cover every repeated passage, whatever stands around it.
 
-Passages are stored as digests with their places. Most occur once and are sorted out
-by counting the digests; of the others the first place is found by partial
-aggregation and joined back, so a passage that millions of texts share is spread
-over many tasks. The texts are shuffled once, to meet the numbers of the sentences
-they lose.
+The digests are shuffled once with their places, to find the first place of each. Where
+documents read together share a passage, all but the first of them lose it whatever the
+others hold, so only that one is compared further: a passage that millions of texts
+share is spread over many tasks. The texts are shuffled once as well, to meet the
+numbers of the sentences they lose.
 """
 
 from __future__ import annotations
@@ -28,12 +28,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmarts.llm.text import stored, written
-from tripmarts.sources.storage import bounded_broadcast
+from tripmarts.llm.text import written
 
 #: Passages with fewer words stay, unless the caller says otherwise.
 MIN_WORDS = 8
@@ -105,8 +104,27 @@ def passages(row: list[Sentence], min_words: int = MIN_WORDS) -> set[tuple[int,
     return found
 
 
+def _repeats_within(digests: np.ndarray, document: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """True for each passage that repeats one of an earlier document here, or one further up in its own.
+
+    ``document`` numbers the documents in their order.
+    """
+    order = np.lexsort((span, document, digests[:, 1], digests[:, 0]))
+    rows = digests[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    repeats = np.empty(len(order), bool)
+    repeats[order] = (document[order] != document[first]) | (span[order] >> 32 > span[first] & 0xFFFFFFFF)
+    return repeats
+
+
 def _digests(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Digest (a, b) and place of every passage; ``span`` holds its first and last sentence in 32 bits each."""
+    """Digest (a, b) and place of every passage; ``span`` holds its first and last sentence in 32 bits each.
+
+    ``known`` marks repeats of a passage in the same chunk. These need no comparison, so
+    their place stands in (a, b) and spreads them over the tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,11 +138,19 @@ def _digests(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                         owners.append(owner)
                         spans.append(first << 32 | last)
                         digests.append(blake2b(" ".join(words[first : last + 1]).encode("utf-8", "replace"), digest_size=16).digest())
+                # NULL comes first, as in Spark's order.
+                keys = [(i is not None, i, c) for i, c in zip(part["doc_id"].to_pylist(), part["copy"].to_pylist())]
+                places = {key: n for n, key in enumerate(sorted(set(keys)))}
+                owner, span = np.array(owners, np.int64), np.array(spans, np.int64)
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                owner = pa.array(owners, pa.int64())
+                known = _repeats_within(halves, np.array([places[key] for key in keys], np.int64)[owner], span)
+                copy = part["copy"].to_numpy()[owner]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), part["doc_id"].take(owner), part["copy"].take(owner), pa.array(spans, pa.int64())],
-                    ["a", "b", "doc_id", "copy", "span"],
+                    [
+                        pa.array(np.where(known, copy, halves[:, 0])), pa.array(np.where(known, span, halves[:, 1])),
+                        part["doc_id"].take(pa.array(owner)), pa.array(copy), pa.array(span), pa.array(known),
+                    ],
+                    ["a", "b", "doc_id", "copy", "span", "known"],
                 )
 
     return run
@@ -141,16 +167,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     long = T.LongType()
     schema = T.StructType([
         T.StructField("a", long), T.StructField("b", long), T.StructField("doc_id", docs.schema["doc_id"].dataType),
-        T.StructField("copy", long), T.StructField("span", long),
+        T.StructField("copy", long), T.StructField("span", long), T.StructField("known", T.BooleanType()),
     ])
-    placed = written(texts.mapInArrow(_digests(min_words), schema), "passages")
-    frequent = stored(placed.groupBy("a", "b").agg(F.count("*").alias("places")).filter("places > 1").select("a", "b"))
-    again = placed.join(bounded_broadcast(frequent), ["a", "b"], "left_semi").select("a", "b", F.struct("doc_id", "copy", "span").alias("place"))
-    firsts = again.groupBy("a", "b").agg(F.min("place").alias("first"))
-    same_text = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.copy") == F.col("first.copy"))
+    first = F.min(F.struct("doc_id", "copy", "span")).over(Window.partitionBy("a", "b", "known"))
+    placed = texts.mapInArrow(_digests(min_words), schema).withColumn("first", first)
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))
     # A passage that overlaps the first one is part of it, as in a refrain.
-    apart = F.shiftright("place.span", 32) > F.col("first.span").bitwiseAND(F.lit(0xFFFFFFFF))
-    return again.join(bounded_broadcast(stored(firsts)), ["a", "b"]).filter(~same_text | apart).select("place.*")
+    apart = F.shiftright("span", 32) > F.col("first.span").bitwiseAND(F.lit(0xFFFFFFFF))
+    return placed.filter(F.col("known") | ~same_text | apart).select("doc_id", "copy", "span")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -169,6 +193,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         .agg(F.collect_set("span").alias("cut"))
         .select(F.col("doc_id").alias("cut_id"), "copy", "cut")
     )
+    cuts = written(cuts, "cuts")
     kept = [c for c in docs.columns if c != "removed_spans"]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("row.text") == F.col("copy"))
