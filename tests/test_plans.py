@@ -48,6 +48,13 @@ def test_mart_layout_shuffles_only_deduplicated_rows(spark, small_dir):
     assert plan.index("Arguments: hashpartitioning(vendorid") < plan.index("Arguments: rangepartitioning(pickup_date")
 
 
+def test_surrogate_keys_are_not_shuffled(spark, small_dir):
+    trips, _ = input_paths(small_dir)
+    plan = _plan(staged_by_date(load_months(spark, trips)))
+    layout = next(node for node in plan.split("\n\n") if "Arguments: rangepartitioning(pickup_date" in node)
+    assert "vendorid" in layout and "surrogate_key" not in layout
+
+
 def test_no_python_udfs(spark, small_dir):
     for job in (analysis.zone_pair_flows, analysis.concurrent_trips_peak, analysis.duration_percentiles_by_zone,
                 dashboard.dashboard_datasets, marts.dq_suite):
