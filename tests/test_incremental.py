@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from tripmarts.operators import incremental as operator
 from tripmarts.operators import quality
-from tripmarts.operators.incremental import TripStore, stage_delivery
+from tripmarts.operators.incremental import TripStore, lowest_totals, stage_delivery
 from tripmarts.plans import incremental
 from tripmarts.plans.marts import DECLARED_CHECKS, check_tables, daily_metrics, fact_trips
 from tripmarts.plans.warehouse import build_warehouse, input_paths
@@ -37,6 +38,14 @@ def test_any_order_and_reruns(spark, small_dir, expected):
     assert store.load(trips[1]) == []
 
 
+def test_first_delivery_is_compared_once(spark, small_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(operator, "lowest_totals", lambda rows: compared.append(rows.columns) or lowest_totals(rows))
+    trips, zones = input_paths(small_dir)
+    TripStore(spark, fresh_dir(spark, "first"), zones).load(trips[0])
+    assert len(compared) == 1 and "surrogate_key" not in compared[0]
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, quality, staging
 from tripmarts.operators.summaries import DateSummary
-from tripmarts.sources.storage import ensure_checkpoint_dir
+from tripmarts.sources.storage import COMPRESSION, ensure_checkpoint_dir
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform, table_name
 from tripmarts.sources.zones import load_zones
 
@@ -150,8 +150,8 @@ class TripStore:
         """
         self._finish(but=delivery)
         if self.states().get(delivery) not in ("kept", "loaded"):
-            rows = delivered.repartitionByRange("pickup_date", "surrogate_key")
-            rows.write.mode("overwrite").parquet(self.path(f"deliveries/delivery={delivery}"))
+            path = self.path(f"deliveries/delivery={delivery}")
+            staging.by_date(delivered).write.mode("overwrite").parquet(path, compression=COMPRESSION)
             self._record(delivery, "kept")
         return self._load(delivery)
 
@@ -204,6 +204,8 @@ class TripStore:
         """Dates on which the delivery holds a winning row that no other delivery has as well."""
         own = self.spark.read.parquet(self.path(f"deliveries/delivery={delivery}"))
         touched = [r.pickup_date for r in own.select("pickup_date").distinct().collect()]
+        if not {name for name, state in self.states().items() if state in ("kept", "loaded")} - {delivery}:
+            return sorted(touched)
         won = lowest_totals(self._kept(touched, delivery)).where(F.col(_ORIGIN))
         return sorted(r.pickup_date for r in won.select("pickup_date").distinct().collect())
 
@@ -211,7 +213,8 @@ class TripStore:
         """Work out the dates anew from ``rows``, all that the deliveries hold for them."""
         if not dates:
             return
-        _replace_dates(lowest_totals(rows).drop(_ORIGIN), self.path("staged_trips"), dates)
+        # The surrogate key follows from the other columns, so the rows are compared without it.
+        _replace_dates(staging.by_date(lowest_totals(rows.drop("surrogate_key"))), self.path("staged_trips"), dates)
         self._refresh_fact(dates)
         self._refresh_summaries(dates)
         self._refresh_checks(dates)
@@ -221,7 +224,8 @@ class TripStore:
     def _refresh_fact(self, dates: list[dt.date]) -> None:
         staged = self.staged().where(F.col("pickup_date").isin(dates)).select("surrogate_key", *staging.STAGED_COLUMNS)
         zones = staging.stage_zones(load_zones(self.spark, self.zones_path))
-        # Computed from the staged table, not from the fact, so it can be written straight back.
+        # Computed from the staged table, not from the fact, so it can be written straight back. The
+        # staged files hold one date each, so no shuffle is needed.
         _replace_dates(marts.fact_trips(marts.enrich_trips(staged, zones)), self.path("fct_trips"), dates)
 
     def _refresh_summaries(self, dates: list[dt.date]) -> None:
@@ -230,7 +234,8 @@ class TripStore:
         dimension = marts.zone_dimension(staging.stage_zones(load_zones(self.spark, self.zones_path)))
         changed = self.fact().where(F.col("pickup_date").isin(dates))
         for summary in self.summaries:
-            _replace_dates(summary.of(changed, dimension), self.path(summary.name), dates, "rows")
+            rows = summary.of(changed, dimension).repartitionByRange("pickup_date", "rows")
+            _replace_dates(rows, self.path(summary.name), dates)
 
     def _refresh_checks(self, dates: list[dt.date]) -> None:
         checks = [c for c in self.checks if c.model in _TRIP_TABLES]
@@ -239,7 +244,7 @@ class TripStore:
         changed = {name: self._by_date(folder).where(F.col("pickup_date").isin(dates)) for name, folder in _TRIP_TABLES.items()}
         dimension = marts.zone_dimension(staging.stage_zones(load_zones(self.spark, self.zones_path)))
         results = quality.run_checks(changed | {"dim_zones": dimension}, checks, by=["pickup_date"])
-        _replace_dates(results, self.path("check_results"), dates, "failures")
+        _replace_dates(results.repartitionByRange("pickup_date", "failures"), self.path("check_results"), dates)
 
     def _refresh_daily(self, dates: list[dt.date]) -> None:
         """Recompute the changed days from the fact, keep the others, redo the moving average.
@@ -276,20 +281,19 @@ def restatements(publications: DataFrame) -> DataFrame:
     )
 
 
-def _replace_dates(df: DataFrame, path: str, dates: list[dt.date], filled: str = "surrogate_key") -> None:
+def _replace_dates(df: DataFrame, path: str, dates: list[dt.date]) -> None:
     """Replace the folders of ``dates`` with the rows of ``df``; other dates stay untouched.
 
+    ``df`` is written as it is partitioned, best with few dates in each partition.
+
     Spark replaces only folders that get a row. Each date therefore gets one row with
     nothing but the date, which the readers leave out, so a date without trips ends up empty.
-    Range-partitioned on date, then ``filled``, a column that is never NULL in ``df``, so a
-    heavy date is written by several tasks.
     """
-    empty = df.sparkSession.createDataFrame([(d,) for d in dates], "pickup_date date")
+    empty = df.sparkSession.createDataFrame([(d,) for d in dates], "pickup_date date").coalesce(1)
     (
         df.unionByName(empty, allowMissingColumns=True)
-        .repartitionByRange("pickup_date", filled)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_date")
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
