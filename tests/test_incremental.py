@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,35 @@ def test_first_delivery_is_compared_once(spark, small_dir, monkeypatch):
     assert len(compared) == 1 and "surrogate_key" not in compared[0]
 
 
+def _shuffles(df) -> int:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue().split("\n\n")[0].count("Exchange")
+
+
+def test_one_shuffle_compares_trips_and_lays_them_out(spark, small_dir):
+    trips, _ = input_paths(small_dir)
+    staged = stage_delivery(conform(spark.read.parquet(trips[0]), RAW_TRIP_SCHEMA))
+    assert _shuffles(staged) == 1
+    stored = fresh_dir(spark, "delivery")
+    staged.write.parquet(stored)
+    assert _shuffles(lowest_totals(spark.read.parquet(stored).withColumn("_delivered", F.lit(True)))) == 1
+
+
+def test_dates_of_one_delivery_are_copied(spark, small_dir, monkeypatch):
+    """Only dates that both deliveries have are compared."""
+    compared = []
+    monkeypatch.setattr(operator, "lowest_totals", lambda rows: compared.append(rows) or lowest_totals(rows))
+    trips, zones = input_paths(small_dir)
+    rows = stage_delivery(conform(spark.read.parquet(trips[0]), RAW_TRIP_SCHEMA))
+    store = TripStore(spark, fresh_dir(spark, "copied"), zones)
+    store.upsert(rows.where("pickup_date <= '2023-01-10'"), "first")
+    changed = store.upsert(rows.where("pickup_date >= '2023-01-10'").withColumn("total_amount", F.col("total_amount") - 0.01), "second")
+    assert {str(r.pickup_date) for r in compared[1].select("pickup_date").distinct().collect()} == {"2023-01-10"}
+    assert str(changed[0]) == "2023-01-10" and store.staged().count() == rows.count()
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 

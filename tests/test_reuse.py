@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from tripmarts.plans import dashboard, marts
 from tripmarts.plans.warehouse import marts_for
+from tripmarts.sources.storage import trip_writes
 
 
 def test_marts_are_rebuilt_when_an_input_changes(spark, small_dir, tmp_path):
@@ -20,6 +23,15 @@ def test_marts_are_rebuilt_when_an_input_changes(spark, small_dir, tmp_path):
     assert first.fact().count() == before
 
 
+def test_settings_return_after_trips_are_written(spark):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters")
+    before = [spark.conf.get(name) for name in names]
+    with pytest.raises(ValueError), trip_writes(spark):
+        assert [spark.conf.get(name) for name in names] != before
+        raise ValueError
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_repeated_loads_replace_one_table(spark, small_dir):
     first, second = (marts.load_monthly_trips(spark, small_dir) for _ in range(2))
     folders = [{os.path.dirname(path) for path in df.inputFiles()} for df in (first, second)]

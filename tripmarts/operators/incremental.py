@@ -3,9 +3,10 @@
 Every delivery's staged rows are kept, one per trip key, and the staged trips hold
 the lowest total per key among all deliveries. So a delivery can be taken back: a
 trip then falls back to the best row of the others. A trip's pickup date is part
-of its key, so a delivery can only change the dates its own rows fall on; staged
-trips and fact are stored by pickup date, and only dates where the delivery holds a
-winning row are rewritten.
+of its key, so a delivery can only change the dates its own rows fall on. Staged
+trips and fact are stored by pickup date. A date that one delivery alone has is taken
+over as it is; only on shared dates are trips compared, and the fact is rewritten
+only where the delivery holds a winning row.
 
 A log records each delivery's state. What a stop left unfinished is finished before
 anything else is loaded or taken back, and since a date is always worked out anew
@@ -19,12 +20,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, quality, staging
 from tripmarts.operators.summaries import DateSummary
-from tripmarts.sources.storage import COMPRESSION, ensure_checkpoint_dir
+from tripmarts.sources.storage import COMPRESSION, ensure_checkpoint_dir, trip_writes
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform, table_name
 from tripmarts.sources.zones import load_zones
 
@@ -32,20 +33,33 @@ log = logging.getLogger(__name__)
 
 _ORIGIN = "_delivered"
 
-# Checked tables that are stored by pickup date, and their folders; the others are small and checked as a whole.
-_TRIP_TABLES = {"stg_taxi_trips": "staged_trips", "fct_trips": "fct_trips"}
+# Checked tables that are stored by pickup date; the others are small and checked as a whole.
+_TRIP_TABLES = {"stg_taxi_trips": "staged", "fct_trips": "fact"}
 
 
 def stage_delivery(raw: DataFrame) -> DataFrame:
-    """Stage one delivery: type, filter, keep the lowest total per key; add pickup_date."""
-    staged = staging.stage_trips(raw)
-    return staged.withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date"))
+    """Stage one delivery: type, filter, keep the lowest total per key; add pickup_date and lay the rows out by it.
+
+    The surrogate key follows from the other columns, so it is added where the tables are read.
+    """
+    valid = staging.valid_trips(staging.type_trips(raw))
+    return _lowest_by_date(valid.withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date")), staging.trip_order())
 
 
 def lowest_totals(rows: DataFrame) -> DataFrame:
-    """The row with the lowest total per trip key; among equal rows one without ``_delivered`` stays."""
-    order = staging.trip_order() + [F.col(_ORIGIN).asc()]
-    return staging.keep_lowest(rows, ("pickup_date", *staging.TRIP_KEY), order)
+    """The row with the lowest total per trip key, laid out by date; among equal rows one without ``_delivered`` stays."""
+    return _lowest_by_date(rows, staging.trip_order() + [F.col(_ORIGIN).asc()])
+
+
+def _lowest_by_date(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """The first row per trip key by ``order``, sorted by date and time; one range shuffle serves comparison and layout.
+
+    The distance isn't part of the ranges: Spark compares floating-point keys in a normalised
+    form, and would shuffle again.
+    """
+    vendor, *rest = staging.TRIP_KEY
+    laid = rows.repartitionByRange("pickup_date", *rest[:-1])
+    return staging.keep_lowest(laid, ("pickup_date", *rest, vendor), order)
 
 
 @dataclass(frozen=True)
@@ -76,15 +90,21 @@ class TripStore:
                 return None
             raise
 
-    def _by_date(self, name: str, filled: str = "surrogate_key") -> DataFrame | None:
+    def _by_date(self, name: str, filled: str) -> DataFrame | None:
         df = self._read(name)
         return None if df is None else df.where(F.col(filled).isNotNull())  # see _replace_dates
 
+    def _keyed(self, name: str) -> DataFrame | None:
+        """A stored trip table with its surrogate key, which is worked out here because it takes a third of the space."""
+        df = self._by_date(name, "tpep_pickup_datetime")
+        return None if df is None else df.withColumn("surrogate_key", staging.surrogate_key_column())
+
     def staged(self) -> DataFrame | None:
-        return self._by_date("staged_trips")
+        df = self._keyed("staged_trips")
+        return None if df is None else df.select("surrogate_key", *staging.STAGED_COLUMNS, "pickup_date")
 
     def fact(self) -> DataFrame | None:
-        df = self._by_date("fct_trips")
+        df = self._keyed("fct_trips")
         return None if df is None else df.select(*marts.FACT_COLUMNS)
 
     def daily(self) -> DataFrame | None:
@@ -144,14 +164,15 @@ class TripStore:
         return self.upsert(stage_delivery(conform(self.spark.read.parquet(path), RAW_TRIP_SCHEMA)), delivery)
 
     def upsert(self, delivered: DataFrame, delivery: str) -> list[dt.date]:
-        """Keep the staged rows ``delivered`` under a name and bring the tables up to date with them.
+        """Keep the rows ``delivered``, from ``stage_delivery``, under a name and bring the tables up to date with them.
 
         Calling it again with the same rows gives the same tables and the same dates.
         """
         self._finish(but=delivery)
         if self.states().get(delivery) not in ("kept", "loaded"):
             path = self.path(f"deliveries/delivery={delivery}")
-            staging.by_date(delivered).write.mode("overwrite").parquet(path, compression=COMPRESSION)
+            with trip_writes(self.spark):
+                delivered.write.mode("overwrite").parquet(path, compression=COMPRESSION)
             self._record(delivery, "kept")
         return self._load(delivery)
 
@@ -174,8 +195,10 @@ class TripStore:
                 self._load(delivery) if state == "kept" else self._leave(delivery)
 
     def _load(self, delivery: str) -> list[dt.date]:
-        changed = self._changed_by(delivery)
-        self._refresh(changed, self._kept(changed, delivery))
+        touched, shared = self._dates_of(delivery)
+        self._refresh_staged(touched, shared, self._kept(touched, delivery))
+        changed = sorted({*touched} - {*shared} | {*self._won(shared)})
+        self._refresh(changed)
         if self.states()[delivery] != "loaded":
             daily = self.daily()
             if daily is not None:
@@ -188,33 +211,55 @@ class TripStore:
         return changed
 
     def _leave(self, delivery: str) -> list[dt.date]:
-        changed = self._changed_by(delivery)
-        self._refresh(changed, self._kept(changed, delivery).where(~F.col(_ORIGIN)))
+        touched, shared = self._dates_of(delivery)
+        won = lowest_totals(self._kept(shared, delivery)).where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()
+        changed = sorted({*touched} - {*shared} | {r.pickup_date for r in won})
+        self._refresh_staged(changed, shared, self._kept(changed, delivery).where(~F.col(_ORIGIN)))
+        self._refresh(changed)
         self._record(delivery, "withdrawn")
         return changed
 
     def _kept(self, dates: list[dt.date], delivery: str) -> DataFrame:
         """Rows of all deliveries that count, and of ``delivery``, on the dates."""
-        ensure_checkpoint_dir(self.spark)
+        rows = self._counted(delivery).where(F.col("pickup_date").isin(dates))
+        return rows.withColumn(_ORIGIN, F.col("delivery") == delivery).drop("delivery", "surrogate_key")
+
+    def _counted(self, delivery: str) -> DataFrame:
         counted = [name for name, state in self.states().items() if state in ("kept", "loaded")]
-        rows = self._read("deliveries").where(F.col("delivery").isin([*counted, delivery]) & F.col("pickup_date").isin(dates))
-        return rows.withColumn(_ORIGIN, F.col("delivery") == delivery).drop("delivery")
-
-    def _changed_by(self, delivery: str) -> list[dt.date]:
-        """Dates on which the delivery holds a winning row that no other delivery has as well."""
-        own = self.spark.read.parquet(self.path(f"deliveries/delivery={delivery}"))
-        touched = [r.pickup_date for r in own.select("pickup_date").distinct().collect()]
-        if not {name for name, state in self.states().items() if state in ("kept", "loaded")} - {delivery}:
-            return sorted(touched)
-        won = lowest_totals(self._kept(touched, delivery)).where(F.col(_ORIGIN))
-        return sorted(r.pickup_date for r in won.select("pickup_date").distinct().collect())
-
-    def _refresh(self, dates: list[dt.date], rows: DataFrame) -> None:
-        """Work out the dates anew from ``rows``, all that the deliveries hold for them."""
+        return self._read("deliveries").where(F.col("delivery").isin([*counted, delivery]))
+
+    def _dates_of(self, delivery: str) -> tuple[list[dt.date], list[dt.date]]:
+        """The pickup dates of the delivery's rows, and those of them that other deliveries that count have as well."""
+        held = self._counted(delivery).groupBy("pickup_date").agg(
+            F.max(F.col("delivery") == delivery).alias("own"), F.max(F.col("delivery") != delivery).alias("other")
+        )
+        dates = held.where("own").orderBy("pickup_date").collect()
+        return [r.pickup_date for r in dates], [r.pickup_date for r in dates if r.other]
+
+    def _refresh_staged(self, dates: list[dt.date], shared: list[dt.date], rows: DataFrame) -> None:
+        """Replace the staged trips of the dates by the best of ``rows``, all that the deliveries hold for them.
+
+        Trips are compared on the ``shared`` dates. The files of a delivery lie by date and have each
+        trip once, so its other dates are copied.
+        """
+        if dates:
+            on_shared = F.col("pickup_date").isin(shared)
+            best = lowest_totals(rows.where(on_shared))
+            _replace_dates(rows.where(~on_shared).unionByName(best), self.path("staged_trips"), dates)
+
+    def _won(self, dates: list[dt.date]) -> list[dt.date]:
+        """Those of the dates just staged on which the delivery holds a winning row that no other delivery has as well."""
+        if not dates:
+            return []
+        path = self.path("staged_trips")
+        staged = self.spark.read.option("basePath", path).parquet(*(f"{path}/pickup_date={d}" for d in dates))
+        return [r.pickup_date for r in staged.where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()]
+
+    def _refresh(self, dates: list[dt.date]) -> None:
+        """Bring all that follows from the staged trips up to date for the dates."""
         if not dates:
             return
-        # The surrogate key follows from the other columns, so the rows are compared without it.
-        _replace_dates(staging.by_date(lowest_totals(rows.drop("surrogate_key"))), self.path("staged_trips"), dates)
+        ensure_checkpoint_dir(self.spark)
         self._refresh_fact(dates)
         self._refresh_summaries(dates)
         self._refresh_checks(dates)
@@ -226,7 +271,8 @@ class TripStore:
         zones = staging.stage_zones(load_zones(self.spark, self.zones_path))
         # Computed from the staged table, not from the fact, so it can be written straight back. The
         # staged files hold one date each, so no shuffle is needed.
-        _replace_dates(marts.fact_trips(marts.enrich_trips(staged, zones)), self.path("fct_trips"), dates)
+        fact = marts.fact_trips(marts.enrich_trips(staged, zones)).drop("surrogate_key")
+        _replace_dates(fact, self.path("fct_trips"), dates)
 
     def _refresh_summaries(self, dates: list[dt.date]) -> None:
         if not self.summaries:
@@ -241,7 +287,7 @@ class TripStore:
         checks = [c for c in self.checks if c.model in _TRIP_TABLES]
         if not checks:
             return
-        changed = {name: self._by_date(folder).where(F.col("pickup_date").isin(dates)) for name, folder in _TRIP_TABLES.items()}
+        changed = {name: getattr(self, table)().where(F.col("pickup_date").isin(dates)) for name, table in _TRIP_TABLES.items()}
         dimension = marts.zone_dimension(staging.stage_zones(load_zones(self.spark, self.zones_path)))
         results = quality.run_checks(changed | {"dim_zones": dimension}, checks, by=["pickup_date"])
         _replace_dates(results.repartitionByRange("pickup_date", "failures"), self.path("check_results"), dates)
@@ -290,10 +336,11 @@ def _replace_dates(df: DataFrame, path: str, dates: list[dt.date]) -> None:
     nothing but the date, which the readers leave out, so a date without trips ends up empty.
     """
     empty = df.sparkSession.createDataFrame([(d,) for d in dates], "pickup_date date").coalesce(1)
-    (
-        df.unionByName(empty, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_date")
-        .parquet(path, compression=COMPRESSION)
-    )
+    with trip_writes(df.sparkSession):
+        (
+            df.unionByName(empty, allowMissingColumns=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pickup_date")
+            .parquet(path, compression=COMPRESSION)
+        )
