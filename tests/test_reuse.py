@@ -46,3 +46,10 @@ def test_combined_datasets_agree_with_the_single_ones(spark, small_dir):
     assert all(abs(combined[name] - value) <= 1e-9 * abs(value) for name, value in kpi.items())
     mix = {r.payment_method: r.total_trips for r in dashboard.dash_payment_mix(spark, small_dir).collect()}
     assert {r.item: r.value for r in rows if r.dataset == "payment_mix"} == mix
+
+
+def test_surrogate_keys_of_staged_trips_are_worked_out_on_reading(spark, small_dir):
+    wh = marts_for(spark, small_dir)
+    assert "surrogate_key" not in wh.table("staged_trips").columns
+    keys = wh.staged_trips().select("surrogate_key")
+    assert wh.fact().join(keys, "surrogate_key", "left_anti").count() == 0 < wh.fact().count()
