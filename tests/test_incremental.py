@@ -12,6 +12,7 @@ from compare import assert_same_rows
 from tripmarts.operators import incremental as operator
 from tripmarts.operators import quality
 from tripmarts.operators.incremental import TripStore, lowest_totals, stage_delivery
+from tripmarts.operators.staging import STAGED_COLUMNS
 from tripmarts.plans import incremental
 from tripmarts.plans.marts import DECLARED_CHECKS, check_tables, daily_metrics, fact_trips
 from tripmarts.plans.warehouse import build_warehouse, input_paths
@@ -78,6 +79,27 @@ def test_dates_of_one_delivery_are_copied(spark, small_dir, monkeypatch):
     assert str(changed[0]) == "2023-01-10" and store.staged().count() == rows.count()
 
 
+@pytest.mark.parametrize("bounded", [True, False])
+def test_only_trips_of_two_deliveries_are_compared(spark, small_dir, monkeypatch, bounded):
+    """A later delivery corrects some trips of a day and adds one; the day's other trips aren't compared, unless too many come late."""
+    compared = []
+    monkeypatch.setattr(operator, "lowest_totals", lambda rows: compared.append(rows) or lowest_totals(rows))
+    monkeypatch.setattr(operator, "fits_broadcast", lambda rows: bounded)
+    trips, zones = input_paths(small_dir)
+    rows = stage_delivery(conform(spark.read.parquet(trips[0]), RAW_TRIP_SCHEMA)).where("pickup_date = '2023-01-10'")
+    # Made up for the test: lower totals for one vendor's trips, and one trip of another vendor.
+    late = rows.where("vendorid = 1").withColumn("total_amount", F.col("total_amount") - 0.01)
+    late = late.unionByName(rows.orderBy("tpep_pickup_datetime").limit(1).withColumn("vendorid", F.lit(9).cast("bigint")))
+    store = TripStore(spark, fresh_dir(spark, "late"), zones)
+    store.upsert(rows, "first")
+    assert [str(day) for day in store.upsert(late, "second")] == ["2023-01-10"]
+    corrected, whole = rows.where("vendorid = 1").count(), rows.count()
+    assert 0 < corrected < whole / 2
+    assert compared[1].count() == (2 * corrected if bounded else whole + corrected) + 1
+    expected = late.unionByName(rows.where("vendorid <> 1")).select(*STAGED_COLUMNS)
+    assert_same_rows(store.staged().select(*STAGED_COLUMNS), expected.toPandas())
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 

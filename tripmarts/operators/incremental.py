@@ -5,8 +5,8 @@ the lowest total per key among all deliveries. So a delivery can be taken back:
 trip then falls back to the best row of the others. A trip's pickup date is part
 of its key, so a delivery can only change the dates its own rows fall on. Staged
 trips and fact are stored by pickup date. A date that one delivery alone has is taken
-over as it is; only on shared dates are trips compared, and the fact is rewritten
-only where the delivery holds a winning row.
+over as it is; on shared dates only trips that more than one delivery may hold are
+compared, and the fact is rewritten only where the delivery holds a winning row.
 
 A log records each delivery's state. What a stop left unfinished is finished before
 anything else is loaded or taken back, and since a date is always worked out anew
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.operators import marts, quality, staging
 from tripmarts.operators.summaries import DateSummary
-from tripmarts.sources.storage import COMPRESSION, ensure_checkpoint_dir, trip_writes
+from tripmarts.sources.storage import COMPRESSION, ensure_checkpoint_dir, fits_broadcast, trip_writes
 from tripmarts.sources.trips import RAW_TRIP_SCHEMA, conform, table_name
 from tripmarts.sources.zones import load_zones
 
@@ -62,6 +63,25 @@ def _lowest_by_date(rows: DataFrame, order: list[Column]) -> DataFrame:
     return staging.keep_lowest(laid, ("pickup_date", *rest, vendor), order)
 
 
+def best_rows(rows: DataFrame, main: Mapping[dt.date, str]) -> DataFrame:
+    """The row with the lowest total per trip key among ``rows`` of several deliveries, each of which has a trip once.
+
+    ``main`` names one delivery per date, best the one with most rows. Of two rows with one key
+    at least one is from another delivery, and a month's trips nearly all come in its own delivery.
+    So the keys of those other rows tell which rows have to be compared, and the rest isn't shuffled.
+    When they are too many to broadcast, all rows are compared.
+    """
+    in_main = F.lit(False)
+    for name in sorted({*main.values()}):
+        in_main |= (F.col("delivery") == name) & F.col("pickup_date").isin([day for day, named in main.items() if named == name])
+    keyed = rows.withColumn("_key", F.xxhash64(*staging.TRIP_KEY))
+    shared = keyed.where(~in_main).select("_key").distinct()
+    if not fits_broadcast(shared):
+        return lowest_totals(rows.drop("delivery"))
+    alone, compared = (keyed.join(F.broadcast(shared), "_key", how).drop("_key", "delivery") for how in ("left_anti", "left_semi"))
+    return alone.unionByName(lowest_totals(compared))
+
+
 @dataclass(frozen=True)
 class TripStore:
     """Staged trips, fact and daily mart under ``root``, kept current delivery by delivery.
@@ -197,7 +217,7 @@ class TripStore:
     def _load(self, delivery: str) -> list[dt.date]:
         touched, shared = self._dates_of(delivery)
         self._refresh_staged(touched, shared, self._kept(touched, delivery))
-        changed = sorted({*touched} - {*shared} | {*self._won(shared)})
+        changed = sorted({*touched} - {*shared} | {*self._won([*shared])})
         self._refresh(changed)
         if self.states()[delivery] != "loaded":
             daily = self.daily()
@@ -212,7 +232,8 @@ class TripStore:
 
     def _leave(self, delivery: str) -> list[dt.date]:
         touched, shared = self._dates_of(delivery)
-        won = lowest_totals(self._kept(shared, delivery)).where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()
+        best = best_rows(self._kept([*shared], delivery), shared)
+        won = best.where(F.col(_ORIGIN)).select("pickup_date").distinct().collect()
         changed = sorted({*touched} - {*shared} | {r.pickup_date for r in won})
         self._refresh_staged(changed, shared, self._kept(changed, delivery).where(~F.col(_ORIGIN)))
         self._refresh(changed)
@@ -222,30 +243,36 @@ class TripStore:
     def _kept(self, dates: list[dt.date], delivery: str) -> DataFrame:
         """Rows of all deliveries that count, and of ``delivery``, on the dates."""
         rows = self._counted(delivery).where(F.col("pickup_date").isin(dates))
-        return rows.withColumn(_ORIGIN, F.col("delivery") == delivery).drop("delivery", "surrogate_key")
+        return rows.withColumn(_ORIGIN, F.col("delivery") == delivery).drop("surrogate_key")
 
     def _counted(self, delivery: str) -> DataFrame:
         counted = [name for name, state in self.states().items() if state in ("kept", "loaded")]
         return self._read("deliveries").where(F.col("delivery").isin([*counted, delivery]))
 
-    def _dates_of(self, delivery: str) -> tuple[list[dt.date], list[dt.date]]:
-        """The pickup dates of the delivery's rows, and those of them that other deliveries that count have as well."""
-        held = self._counted(delivery).groupBy("pickup_date").agg(
-            F.max(F.col("delivery") == delivery).alias("own"), F.max(F.col("delivery") != delivery).alias("other")
+    def _dates_of(self, delivery: str) -> tuple[list[dt.date], dict[dt.date, str]]:
+        """The pickup dates of the delivery's rows.
+
+        Those that other deliveries that count have as well come with the delivery that has most rows there.
+        """
+        rows = self._counted(delivery).groupBy("pickup_date", "delivery").agg(F.count(F.lit(1)).alias("n"))
+        held = rows.groupBy("pickup_date").agg(
+            F.max(F.col("delivery") == delivery).alias("own"),
+            F.max(F.col("delivery") != delivery).alias("other"),
+            F.max_by("delivery", F.struct("n", "delivery")).alias("main"),
         )
         dates = held.where("own").orderBy("pickup_date").collect()
-        return [r.pickup_date for r in dates], [r.pickup_date for r in dates if r.other]
+        return [r.pickup_date for r in dates], {r.pickup_date: r.main for r in dates if r.other}
 
-    def _refresh_staged(self, dates: list[dt.date], shared: list[dt.date], rows: DataFrame) -> None:
+    def _refresh_staged(self, dates: list[dt.date], shared: Mapping[dt.date, str], rows: DataFrame) -> None:
         """Replace the staged trips of the dates by the best of ``rows``, all that the deliveries hold for them.
 
         Trips are compared on the ``shared`` dates. The files of a delivery lie by date and have each
         trip once, so its other dates are copied.
         """
         if dates:
-            on_shared = F.col("pickup_date").isin(shared)
-            best = lowest_totals(rows.where(on_shared))
-            _replace_dates(rows.where(~on_shared).unionByName(best), self.path("staged_trips"), dates)
+            on_shared = F.col("pickup_date").isin([*shared])
+            best = best_rows(rows.where(on_shared), shared)
+            _replace_dates(rows.where(~on_shared).drop("delivery").unionByName(best), self.path("staged_trips"), dates)
 
     def _won(self, dates: list[dt.date]) -> list[dt.date]:
         """Those of the dates just staged on which the delivery holds a winning row that no other delivery has as well."""
