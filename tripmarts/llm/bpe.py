@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tripmarts.llm.hashing import text_chunks
+from tripmarts.llm.workers import lean, shared
 
 #: How a text falls into words. White space is the Unicode property, not Python's notion of it.
 WORD_SPLIT = (
@@ -163,15 +164,9 @@ class BytePairTokenizer:
         return b"".join([self.pieces.get(i, b"") for i in ids]).decode(errors="replace")
 
 
-#: Tokenizers by content, kept with their remembered words while a Python worker lives.
-_LOADED: dict[str, BytePairTokenizer] = {}
-
-
 def _tokenizer(content: str) -> BytePairTokenizer:
-    if content not in _LOADED:
-        _LOADED.clear()
-        _LOADED[content] = BytePairTokenizer(content)
-    return _LOADED[content]
+    """The tokenizer with the words it remembers, the same one for successive tasks of a Python worker."""
+    return shared(content, BytePairTokenizer)
 
 
 def _read(path: str) -> str:
@@ -200,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
                 )
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(encode, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return rows.mapInArrow(lean(encode, sharing=True), T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -220,4 +215,4 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in others), pa.array(texts, pa.string())], [*others, "text"])
 
     schema = T.StructType([encoded.schema[c] for c in others] + [T.StructField("text", T.StringType())])
-    return encoded.select(*(f"`{c}`" for c in others), "ids").mapInArrow(decode, schema)
+    return encoded.select(*(f"`{c}`" for c in others), "ids").mapInArrow(lean(decode, sharing=True), schema)

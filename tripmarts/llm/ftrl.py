@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmarts.llm.hashing import text_chunks
+from tripmarts.llm.workers import lean
 
 #: Hashed features of a column of texts: per feature its text's row, its 64-bit hash and its value.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -116,7 +117,7 @@ def train(sample: DataFrame, features: Features, settings: Settings = Settings()
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(final[kept])], ["index", "weight"])
 
     ordered = sample.select("order", "doc_id", "text", "label").repartition(1).sortWithinPartitions("order", "doc_id", "label")
-    found = dict(map(tuple, ordered.mapInArrow(run, "index long, weight double").collect()))
+    found = dict(map(tuple, ordered.mapInArrow(lean(run), "index long, weight double").collect()))
     intercept = found.pop(1 << settings.bits, 0.0)
     indexes = np.array(sorted(found), np.int64)
     return Model(indexes, np.array([found[i] for i in indexes.tolist()]), intercept, settings.bits)
@@ -138,4 +139,4 @@ def score(docs: DataFrame, model: Model, features: Features) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(low, high - low), pa.array(scores)], ["doc_id", "score"])
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(apply, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    return rows.mapInArrow(lean(apply), T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from tripmarts.llm.components import connected_components
 from tripmarts.llm.hashing import mix, shingle_sets
 from tripmarts.llm.text import stored, without_ids
+from tripmarts.llm.workers import lean, small_batches
 from tripmarts.sources.storage import bounded_broadcast
 
 #: Counters of the sketch as a power of two. With too few, chance hides which elements are frequent.
@@ -70,7 +71,7 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n", "a", "b", "part", "block", "counts"]
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch["text"], width))
             for some in sets:
                 np.add.at(counts, some >> np.uint64(64 - SKETCH_BITS), 1)
@@ -88,7 +89,7 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
             names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(summarise, "doc_id long, n int, a long, b long, part int, block int, counts binary")
+    return rows.mapInArrow(lean(summarise), "doc_id long, n int, a long, b long, part int, block int, counts binary")
 
 
 def _sketch(summaries: DataFrame) -> np.ndarray:
@@ -129,7 +130,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, owners = [np.empty(0, np.uint64)], []
             for doc_id, some in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
                 digest = int(some.sum(dtype=np.uint64))
@@ -147,19 +148,20 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
                 ["token", "doc_id", "a", "n", "need"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(pick, "token long, doc_id long, a long, n int, need int")
+    return rows.mapInArrow(lean(pick), "token long, doc_id long, a long, n int, need int")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """doc and elements (its set) of the ``wanted(doc)`` documents."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"], width)]
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(sets, pa.list_(pa.int64()))], ["doc", "elements"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(bounded_broadcast(wanted), "doc", "left_semi")
-    return texts.mapInArrow(build, T.StructType([T.StructField("doc", T.LongType()), T.StructField("elements", T.ArrayType(T.LongType()))]))
+    schema = T.StructType([T.StructField("doc", T.LongType()), T.StructField("elements", T.ArrayType(T.LongType()))])
+    return texts.mapInArrow(lean(build), schema)
 
 
 def _alike(shared: Column, n: Column, m: Column, percent: int) -> Column:

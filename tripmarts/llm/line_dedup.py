@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmarts.llm.text import written
+from tripmarts.llm.workers import lean
 
 #: Passages with fewer words stay, unless the caller says otherwise.
 MIN_WORDS = 8
@@ -170,7 +171,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         T.StructField("copy", long), T.StructField("span", long), T.StructField("known", T.BooleanType()),
     ])
     first = F.min(F.struct("doc_id", "copy", "span")).over(Window.partitionBy("a", "b", "known"))
-    placed = texts.mapInArrow(_digests(min_words), schema).withColumn("first", first)
+    placed = texts.mapInArrow(lean(_digests(min_words)), schema).withColumn("first", first)
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))
     # A passage that overlaps the first one is part of it, as in a refrain.
     apart = F.shiftright("span", 32) > F.col("first.span").bitwiseAND(F.lit(0xFFFFFFFF))
